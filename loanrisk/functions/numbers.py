@@ -37,19 +37,37 @@ DOUBLE_TEXT = _padded(DECIMAL_NUMBER)
 INTEGER_TEXT = _padded(INTEGER_NUMBER)
 
 
-def parse_double(text: Column) -> Column:
-    """A decimal or nan/inf text as DOUBLE; NULL for anything else."""
-    core = F.regexp_extract(text, DOUBLE_TEXT, 1)
+def double_core(text: Column) -> Column:
+    """The number inside ``text`` without padding, or '' when it is not a decimal or nan/inf."""
+    return F.regexp_extract(text, DOUBLE_TEXT, 1)
+
+
+def double_from_core(core: Column) -> Column:
+    """DOUBLE from the output of :func:`double_core`; NULL for '' or NULL."""
     return (
-        F.when(text.isNull() | (core == ""), F.lit(None).cast("double"))
+        F.when(core.isNull() | (core == ""), F.lit(None).cast("double"))
         .when(F.lower(core).endswith("nan"), F.lit(float("nan")))
         .otherwise(core.try_cast("double"))
     )
 
 
+def parse_double(text: Column) -> Column:
+    """A decimal or nan/inf text as DOUBLE; NULL for anything else."""
+    return double_from_core(double_core(text))
+
+
+def integer_core(text: Column) -> Column:
+    """Sign and digits inside ``text`` without padding, or ''."""
+    return F.regexp_extract(text, INTEGER_TEXT, 1)
+
+
+def bigint_from_core(core: Column) -> Column:
+    return core.try_cast("bigint")
+
+
 def parse_bigint(text: Column) -> Column:
     """Optional sign and digits fitting 64 bits as BIGINT; NULL otherwise (``12.0`` too)."""
-    return F.regexp_extract(text, INTEGER_TEXT, 1).try_cast("bigint")
+    return bigint_from_core(integer_core(text))
 
 
 def parse_iso_date(text: Column) -> Column:

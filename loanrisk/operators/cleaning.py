@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from loanrisk import schemas
 from loanrisk.functions.csv_fields import csv_fields
-from loanrisk.functions.numbers import is_finite, parse_bigint, parse_double, parse_iso_date
+from loanrisk.functions.numbers import (
+    bigint_from_core,
+    double_core,
+    double_from_core,
+    integer_core,
+    is_finite,
+    parse_iso_date,
+)
 from loanrisk.functions.scoring import total_repayment
 
 HEADER_FIRST_FIELD = "loan_id"
@@ -60,27 +67,58 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds ``n_fields``, ``is_header`` and the six loan columns; keeps
     ``source_file``, ``line_no`` and ``value``.  Missing fields are NULL,
     extra fields are ignored, ids keep their exact text.
+
+    The field texts come out of a one-row ``inline`` generator: Catalyst
+    does not push later filters through a generator, so each line is split
+    and its number grammars matched exactly once, instead of once per
+    predicate that uses a field.  Only cheap casts sit above it.
     """
-    with_fields = lines.withColumn("_fields", csv_fields(F.col("value")))
+    fields = F.col("_fields")
 
     def field(i: int) -> Column:
-        return F.get(F.col("_fields"), i)
+        return F.get(fields, i)
 
-    return with_fields.select(
+    texts = F.struct(
+        F.size(fields).cast("int").alias("n_fields"),
+        field(0).alias("loan_id"),
+        field(1).alias("customer_id"),
+        double_core(field(2)).alias("_amount"),
+        double_core(field(3)).alias("_rate"),
+        integer_core(field(4)).alias("_term"),
+        field(5).alias("_date"),
+    )
+    split = spread(lines).select("source_file", "line_no", "value", csv_fields(F.col("value")).alias("_fields"))
+    generated = split.select("source_file", "line_no", "value", F.inline(F.array(texts)))
+    return generated.select(
         "source_file",
         "line_no",
         "value",
-        F.size("_fields").cast("int").alias("n_fields"),
-        (field(0) == F.lit(HEADER_FIRST_FIELD)).alias("is_header"),
-        field(0).alias("loan_id"),
-        field(1).alias("customer_id"),
-        parse_double(field(2)).alias("loan_amount"),
-        parse_double(field(3)).alias("interest_rate"),
-        parse_bigint(field(4)).alias("loan_term"),
-        parse_iso_date(field(5)).alias("issue_date"),
+        "n_fields",
+        (F.col("loan_id") == F.lit(HEADER_FIRST_FIELD)).alias("is_header"),
+        "loan_id",
+        "customer_id",
+        double_from_core(F.col("_amount")).alias("loan_amount"),
+        double_from_core(F.col("_rate")).alias("interest_rate"),
+        bigint_from_core(F.col("_term")).alias("loan_term"),
+        parse_iso_date(F.col("_date")).alias("issue_date"),
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Hash-spread lines over the cluster when the scan has fewer partitions than cores.
+
+    A landed table stored as one large row group or one unsplittable file
+    would otherwise be parsed by a single task; on a large input the scan is
+    already wider than the cluster and nothing changes.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "source_file", "line_no")
+
+
 def reject_reason(
     amount: Column, rate: Column, term: Column, n_fields: Column | None = None
 ) -> Column:
