@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from loanrisk.functions.numbers import WHITE_SPACE
@@ -22,7 +23,7 @@ from loanrisk.functions.numbers import WHITE_SPACE
 _ASCII_ONLY = "^[\\x00-\\x7F]*$"
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """Unicode NFKC form of each text."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFKC", t))

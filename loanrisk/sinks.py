@@ -40,9 +40,24 @@ def ensure_namespace(spark: SparkSession, table: str, location_root: str | None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{location}")
 
 
-def ensure_table(spark: SparkSession, table: str, schema: T.StructType, fmt: str = "parquet") -> None:
-    """Create ``table`` with ``schema`` if it does not exist."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING {fmt}")
+def table_location(table: str, location_root: str) -> str:
+    """Folder of ``db.name`` under ``location_root``: ``<root>/<db>.db/<name>``."""
+    parts = table.split(".")
+    db = parts[-2] if len(parts) > 1 else "default"
+    return f"{location_root.rstrip('/')}/{db}.db/{parts[-1]}"
+
+
+def ensure_table(
+    spark: SparkSession, table: str, schema: T.StructType, fmt: str = "parquet", location_root: str | None = None
+) -> None:
+    """Create ``table`` with ``schema`` if it does not exist.
+
+    With ``location_root`` the table lives at a fixed folder under it, so a
+    later session (or another driver) finds and replaces the same data
+    instead of refusing an existing location.
+    """
+    location = f" LOCATION '{table_location(table, location_root)}'" if location_root else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING {fmt}{location}")
 
 
 def replace_table(
@@ -55,7 +70,7 @@ def replace_table(
 ) -> None:
     """Create ``table`` if absent, then replace its whole contents with ``df``."""
     ensure_namespace(spark, table, location_root)
-    ensure_table(spark, table, schema, fmt)
+    ensure_table(spark, table, schema, fmt, location_root)
     df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.insertInto(
         table, overwrite=True
     )
