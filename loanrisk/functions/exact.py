@@ -43,3 +43,21 @@ def floor_quotient(numerator: Column, denominator: Column) -> Column:
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, for reporting the untruncated mean."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+# Money values below 9e12, carried to 18 decimal places.
+EXACT_MONEY = "decimal(31,18)"
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum of doubles that does not depend on row order or partitioning.
+
+    Each value is taken to 18 decimal places and summed as DECIMAL, so the
+    total is the same on any cluster layout; the result is a double again.
+    """
+    return F.sum(value.try_cast(EXACT_MONEY)).cast("double")
+
+
+def exact_partial_sum(value: Column) -> Column:
+    """Like :func:`exact_sum` but left as DECIMAL, for partial sums merged later."""
+    return F.sum(value.try_cast(EXACT_MONEY))

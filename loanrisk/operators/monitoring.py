@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.functions.exact import exact_partial_sum, exact_sum
 from loanrisk.functions.numbers import WHITE_SPACE
 from loanrisk.operators.cleaning import HEADER, REJECTED, VALID
 
@@ -21,7 +22,7 @@ def per_file_counts(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("line_kind") == HEADER).alias("header_lines"),
         F.count_if(F.col("line_kind") == VALID).alias("valid_lines"),
         F.count_if(F.col("line_kind") == REJECTED).alias("rejected_lines"),
-        F.sum(F.when(F.col("line_kind") == VALID, F.col("loan_amount"))).alias("valid_amount"),
+        exact_sum(F.when(F.col("line_kind") == VALID, F.col("loan_amount"))).alias("valid_amount"),
     )
 
 
@@ -81,13 +82,13 @@ def reject_rate_by_producer(classified: DataFrame, manifest: DataFrame) -> DataF
 def daily_volume(valid: DataFrame, manifest: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Per business date: listed files, valid loans, principal and late loans."""
     per_file_day = valid.groupBy("source_file", "issue_date").agg(
-        F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("principal")
+        F.count(F.lit(1)).alias("loans"), exact_partial_sum(F.col("loan_amount")).alias("principal")
     )
     dated = per_file_day.join(manifest.select("source_file", "business_date"), "source_file")
     late = F.col("issue_date") < F.date_sub(F.col("business_date"), late_after_days)
     loans = dated.groupBy("business_date").agg(
         F.sum("loans").alias("valid_loans"),
-        F.sum("principal").alias("principal"),
+        F.sum("principal").cast("double").alias("principal"),
         F.sum(F.when(late, F.col("loans")).otherwise(F.lit(0))).alias("late_loans"),
     )
     files = manifest.groupBy("business_date").agg(F.count(F.lit(1)).alias("files"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk import schemas
-from loanrisk.functions.exact import exact_ratio, floor_quotient, micro_units, weighted_score
+from loanrisk.functions.exact import exact_partial_sum, exact_ratio, floor_quotient, micro_units, weighted_score
 from loanrisk.functions.scoring import HIGH_RISK, LOW_RISK, MEDIUM_RISK, TIERED, ScoringModel
 
 PARTIAL_SUMS = (
@@ -35,9 +35,9 @@ def partial_sum_columns() -> list[Column]:
     """Aggregates over scored loans that can be summed again to merge partials."""
     w = micro_units(F.col("loan_amount"))
     return [
-        F.sum("loan_amount").alias("total_loans"),
-        F.sum("total_repayment").alias("total_repayments"),
-        F.sum("monthly_payment").alias("total_monthly_payment"),
+        exact_partial_sum(F.col("loan_amount")).alias("total_loans"),
+        exact_partial_sum(F.col("total_repayment")).alias("total_repayments"),
+        exact_partial_sum(F.col("monthly_payment")).alias("total_monthly_payment"),
         F.sum(w).alias("sum_weight"),
         F.sum(weighted_score(w, F.col("credit_risk_score"))).alias("sum_weighted_score"),
         F.count_if(F.col("risk_category") == LOW_RISK).alias("low_risk_loans"),
@@ -69,19 +69,20 @@ def finish_summary(
 ) -> DataFrame:
     """The twelve customer-table columns from per-customer partial sums."""
     score = floor_quotient(F.col("sum_weighted_score"), F.col("sum_weight"))
-    total = F.col("total_loans")
+    total = F.col("total_loans").cast("double")
+    monthly = F.col("total_monthly_payment").cast("double")
     ts = processing_timestamp if processing_timestamp is not None else run_timestamp()
     return partials.select(
         "customer_id",
-        "total_loans",
-        "total_repayments",
-        "total_monthly_payment",
+        total.alias("total_loans"),
+        F.col("total_repayments").cast("double").alias("total_repayments"),
+        monthly.alias("total_monthly_payment"),
         score.alias("avg_risk_score"),
         model.category(score).alias("overall_risk_category"),
         F.col("low_risk_loans").cast("bigint").alias("low_risk_loans"),
         F.col("medium_risk_loans").cast("bigint").alias("medium_risk_loans"),
         F.col("high_risk_loans").cast("bigint").alias("high_risk_loans"),
-        F.when(total > 0, F.try_divide(F.col("total_monthly_payment") * F.lit(12.0), total))
+        F.when(total > 0, F.try_divide(monthly * F.lit(12.0), total))
         .otherwise(F.lit(0.0))
         .alias("debt_service_ratio"),
         F.try_divide(total, total * F.lit(model.collateral_factor)).alias("loan_to_value_ratio"),

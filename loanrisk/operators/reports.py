@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.functions.exact import exact_sum
+
 
 def risk_distribution(customers: DataFrame) -> DataFrame:
     """Customers per overall category and the mean of their total borrowing."""
     return customers.groupBy("overall_risk_category").agg(
         F.count(F.lit(1)).alias("count"),
-        F.avg("total_loans").alias("avg_loan_amount"),
+        F.try_divide(exact_sum(F.col("total_loans")), F.count(F.lit(1))).alias("avg_loan_amount"),
     )
 
 
@@ -23,7 +25,7 @@ def category_mix(scored: DataFrame) -> DataFrame:
     """Loans, principal and mean score per per-loan risk category."""
     return scored.groupBy("risk_category").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.sum("loan_amount").alias("principal"),
+        exact_sum(F.col("loan_amount")).alias("principal"),
         F.avg("credit_risk_score").alias("avg_score"),
     )
 
@@ -33,6 +35,6 @@ def portfolio_totals(valid_scored: DataFrame) -> DataFrame:
     return valid_scored.agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count(F.lit(1)).alias("valid_loans"),
-        F.coalesce(F.sum("loan_amount"), F.lit(0.0)).alias("principal"),
-        F.coalesce(F.sum("total_repayment"), F.lit(0.0)).alias("repayments"),
+        F.coalesce(exact_sum(F.col("loan_amount")), F.lit(0.0)).alias("principal"),
+        F.coalesce(exact_sum(F.col("total_repayment")), F.lit(0.0)).alias("repayments"),
     )

@@ -85,26 +85,33 @@ def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     return rejects.join(F.broadcast(committed), "run_id", "left_semi").select(*schemas.REJECT_LINE_COLUMNS)
 
 
-def run_once(
+@dataclass(frozen=True)
+class StagedRun:
+    run_id: int
+    new_files: DataFrame
+    files: int
+
+
+def stage_run(
     spark: SparkSession,
     lines: DataFrame,
     manifest: DataFrame,
     state_dir: str,
     max_files: int | None = None,
     model: ScoringModel = TIERED,
-) -> RunResult:
-    """Load the next group of unloaded files; returns the run id and number of files."""
+) -> StagedRun | None:
+    """Write the next run's rejects and merged sums; nothing is visible until :func:`commit_run`."""
     last = _last_committed_run(spark, state_dir)
     run_id = 0 if last is None else last + 1
     pending = manifest.join(loaded_files(spark, state_dir).select("source_file"), "source_file", "left_anti")
     pending = pending.orderBy("arrived_at", "source_file")
     if max_files is not None:
         pending = pending.limit(max_files)
-    new_files = pending.select("source_file")
-    new_files = new_files.checkpoint(eager=True)
+    # The file list is fixed before the run writes anything, so later reads cannot change it.
+    new_files = pending.select("source_file").checkpoint(eager=True)
     n_files = new_files.count()
     if n_files == 0:
-        return RunResult(None, 0)
+        return None
 
     new_lines = lines.join(F.broadcast(new_files), "source_file", "left_semi")
     classified = cleaning.classify_lines(new_lines)
@@ -115,8 +122,28 @@ def run_once(
     previous = customer_partials(spark, state_dir)
     merged = batch if previous is None else portfolio.merge_partials(previous.unionByName(batch))
     merged.write.mode("overwrite").parquet(f"{state_dir}/{PARTIALS}/run_id={run_id}")
-    new_files.write.mode("overwrite").parquet(f"{state_dir}/{LOADED}/run_id={run_id}")
-    return RunResult(run_id, n_files)
+    return StagedRun(run_id, new_files, n_files)
+
+
+def commit_run(state_dir: str, staged: StagedRun) -> None:
+    """Record the staged run's files as loaded; this makes the run visible."""
+    staged.new_files.write.mode("overwrite").parquet(f"{state_dir}/{LOADED}/run_id={staged.run_id}")
+
+
+def run_once(
+    spark: SparkSession,
+    lines: DataFrame,
+    manifest: DataFrame,
+    state_dir: str,
+    max_files: int | None = None,
+    model: ScoringModel = TIERED,
+) -> RunResult:
+    """Load the next group of unloaded files; returns the run id and number of files."""
+    staged = stage_run(spark, lines, manifest, state_dir, max_files, model)
+    if staged is None:
+        return RunResult(None, 0)
+    commit_run(state_dir, staged)
+    return RunResult(staged.run_id, staged.files)
 
 
 def publish(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk import schemas
-from loanrisk.functions.exact import floor_quotient, micro_units, weighted_score
+from loanrisk.functions.exact import exact_sum, floor_quotient, micro_units, weighted_score
 from loanrisk.functions.scoring import FLAT, TIERED
 from loanrisk.operators import cleaning, portfolio, reports
 from loanrisk.operators.scoring import score_loans, with_repayment_terms
@@ -152,7 +152,7 @@ def model_category_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid loans and principal per (tiered, flat) category pair."""
     both = _both_models(_valid(spark, tables_dir))
     return both.groupBy("tiered_category", "flat_category").agg(
-        F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("principal")
+        F.count(F.lit(1)).alias("loans"), exact_sum(F.col("loan_amount")).alias("principal")
     )
 
 

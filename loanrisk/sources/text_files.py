@@ -53,11 +53,17 @@ def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
     return numbered.select(relative_path(F.col("_file"), root).alias("source_file"), "line_no", "value")
 
 
+def uri_to_path(file_uri):
+    """A file URI as a plain path: percent escapes decoded, ``+`` kept literal."""
+    return F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(file_path, root: str | None):
-    """``file_path`` with the URI scheme and ``root`` prefix removed."""
+    """``file_path`` (a URI) decoded, with the ``file:`` scheme and ``root`` prefix removed."""
+    decoded = uri_to_path(file_path)
     if root is None:
-        return file_path
-    plain = F.regexp_replace(file_path, "^file:(//)?", "")
+        return decoded
+    plain = F.regexp_replace(decoded, "^file:(//)?", "")
     prefix = root.rstrip("/") + "/"
     prefix = prefix.removeprefix("file://").removeprefix("file:")
     return F.when(plain.startswith(prefix), F.substring(plain, len(prefix) + 1, 1 << 30)).otherwise(plain)

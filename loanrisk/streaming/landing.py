@@ -38,7 +38,7 @@ CUSTOMERS_DIR = "customers"
 DISTRIBUTION_DIR = "distribution"
 CHECKPOINTS_DIR = "checkpoints"
 # Total borrowing is summed exactly in the report deltas.
-_TOTAL_TYPE = "decimal(38,10)"
+_TOTAL_TYPE = "decimal(38,18)"
 
 
 def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -61,7 +61,7 @@ def normalise(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.10g}")
+        return Approx(value)
     if isinstance(value, list):
         return tuple(normalise(v) for v in value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
@@ -69,5 +69,18 @@ def normalise(value):
     return value
 
 
+class Approx(float):
+    """A double that equals another within a relative 1e-9 (sums may differ in the last bits)."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return f"{float(self):.6g}"
+
+
 def rows_of(records) -> list[tuple]:
     return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
