@@ -21,7 +21,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,12 +51,21 @@ class RunResult:
     files: int
 
 
+# Partition written empty when a state folder is first used, so reads never miss the folder.
+_EMPTY_RUN = -1
+
+
 def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A ``run_id``-partitioned folder, or an empty frame before its first run."""
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """A ``run_id``-partitioned folder of a state made by :func:`initialise`."""
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/run_id=*")
+
+
+def initialise(spark: SparkSession, state_dir: str) -> None:
+    """Create the state folders of a new state (idempotent)."""
+    for name, schema in ((LOADED, _LOADED_SCHEMA), (QUARANTINE, _QUARANTINE_SCHEMA)):
+        path = f"{state_dir}/{name}/run_id={_EMPTY_RUN}"
+        columns = T.StructType([f for f in schema.fields if f.name != "run_id"])
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(path)
 
 
 def loaded_files(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -67,7 +75,7 @@ def loaded_files(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _last_committed_run(spark: SparkSession, state_dir: str) -> int | None:
     row = loaded_files(spark, state_dir).agg(F.max("run_id").alias("r")).first()
-    return None if row is None or row.r is None else int(row.r)
+    return None if row is None or row.r is None or row.r == _EMPTY_RUN else int(row.r)
 
 
 def customer_partials(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -80,6 +88,7 @@ def customer_partials(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rejected lines of all committed runs."""
+    initialise(spark, state_dir)
     committed = loaded_files(spark, state_dir).select("run_id").distinct()
     rejects = _read_partitioned(spark, f"{state_dir}/{QUARANTINE}", _QUARANTINE_SCHEMA)
     return rejects.join(F.broadcast(committed), "run_id", "left_semi").select(*schemas.REJECT_LINE_COLUMNS)
@@ -101,6 +110,7 @@ def stage_run(
     model: ScoringModel = TIERED,
 ) -> StagedRun | None:
     """Write the next run's rejects and merged sums; nothing is visible until :func:`commit_run`."""
+    initialise(spark, state_dir)
     last = _last_committed_run(spark, state_dir)
     run_id = 0 if last is None else last + 1
     pending = manifest.join(loaded_files(spark, state_dir).select("source_file"), "source_file", "left_anti")
@@ -150,6 +160,7 @@ def publish(
     spark: SparkSession, state_dir: str, table: str, model: ScoringModel = TIERED, location_root: str | None = None
 ) -> None:
     """Replace the customer table with the latest committed snapshot."""
+    initialise(spark, state_dir)
     partials = customer_partials(spark, state_dir)
     if partials is None:
         customers = spark.createDataFrame([], schemas.CUSTOMER_LOANS)
