@@ -28,7 +28,8 @@ FIELD_PATTERN = f'("{QUOTED_BODY}"(?:[^",][^,]*)?|"{QUOTED_BODY}|[^,]*),'
 CLOSED_FIELD_PATTERN = f'(?s)^"({QUOTED_BODY})"((?:[^"].*)?)$'
 
 
-def _unquote(field: Column) -> Column:
+def unquote_field(field: Column) -> Column:
+    """A raw field text as the reader sees it: quotes of a quoted field removed."""
     closed = F.concat(
         F.replace(F.regexp_extract(field, CLOSED_FIELD_PATTERN, 1), F.lit('""'), F.lit('"')),
         F.regexp_extract(field, CLOSED_FIELD_PATTERN, 2),
@@ -41,10 +42,16 @@ def _unquote(field: Column) -> Column:
     )
 
 
-def csv_fields(value: Column) -> Column:
-    """``array<string>`` of the fields of one CSV record; never empty."""
-    quoted = F.transform(
-        F.regexp_extract_all(F.concat(value, F.lit(",")), F.lit(FIELD_PATTERN), 1),
-        _unquote,
-    )
+def raw_csv_fields(value: Column) -> Column:
+    """``array<string>`` of the fields of one CSV record, quoted fields still quoted.
+
+    Its size is the record's field count.  Built only from code-generated
+    expressions; apply :func:`unquote_field` to the fields actually used.
+    """
+    quoted = F.regexp_extract_all(F.concat(value, F.lit(",")), F.lit(FIELD_PATTERN), 1)
     return F.when(F.instr(value, '"') == 0, F.split(value, ",", -1)).otherwise(quoted)
+
+
+def csv_fields(value: Column) -> Column:
+    """``array<string>`` of the fields of one CSV record, unquoted; never empty."""
+    return F.transform(raw_csv_fields(value), unquote_field)

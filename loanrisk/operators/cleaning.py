@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk import schemas
-from loanrisk.functions.csv_fields import csv_fields
+from loanrisk.functions.csv_fields import raw_csv_fields, unquote_field
 from loanrisk.functions.numbers import (
     bigint_from_core,
     double_core,
@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("_fields")
 
     def field(i: int) -> Column:
-        return F.get(fields, i)
+        return unquote_field(F.get(fields, i))
 
     texts = F.struct(
         F.size(fields).cast("int").alias("n_fields"),
@@ -87,7 +87,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         integer_core(field(4)).alias("_term"),
         field(5).alias("_date"),
     )
-    split = spread(lines).select("source_file", "line_no", "value", csv_fields(F.col("value")).alias("_fields"))
+    split = spread(lines).select("source_file", "line_no", "value", raw_csv_fields(F.col("value")).alias("_fields"))
     generated = split.select("source_file", "line_no", "value", F.inline(F.array(texts)))
     return generated.select(
         "source_file",
