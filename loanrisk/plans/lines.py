@@ -15,7 +15,7 @@ from loanrisk.functions.exact import exact_sum, floor_quotient, micro_units, wei
 from loanrisk.functions.scoring import FLAT, TIERED
 from loanrisk.operators import cleaning, portfolio, reports
 from loanrisk.operators.scoring import score_loans, with_repayment_terms
-from loanrisk.plans.oracle_sql import customers_cte, scored_cte, with_lines
+from loanrisk.plans.oracle_sql import customers_cte, money_mean_sql, money_sum_sql, scored_cte, with_lines
 from loanrisk.sources import read_loan_lines
 
 
@@ -160,7 +160,7 @@ MODEL_CATEGORY_CROSSTAB_SQL = with_lines(
     scored_cte("t", "valid", "tiered"), scored_cte("fl", "valid", "flat")
 ) + """
 SELECT t.risk_category AS tiered_category, fl.risk_category AS flat_category,
-  CAST(count(*) AS BIGINT) AS loans, sum(t.loan_amount) AS principal
+  CAST(count(*) AS BIGINT) AS loans, """ + money_sum_sql("t.loan_amount") + """ AS principal
 FROM t JOIN fl USING (source_file, line_no) GROUP BY 1, 2"""
 
 
@@ -170,7 +170,7 @@ def loan_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LOAN_CATEGORY_MIX_SQL = with_lines(scored_cte("scored", "valid", "tiered")) + """
-SELECT risk_category, CAST(count(*) AS BIGINT) AS loans, sum(loan_amount) AS principal,
+SELECT risk_category, CAST(count(*) AS BIGINT) AS loans, """ + money_sum_sql("loan_amount") + """ AS principal,
   avg(credit_risk_score) AS avg_score
 FROM scored GROUP BY risk_category"""
 
@@ -190,8 +190,8 @@ def risk_distribution_tiered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.risk_distribution(customer_loans_tiered(spark, tables_dir))
 
 
-_DISTRIBUTION_BODY = """
-SELECT overall_risk_category, CAST(count(*) AS BIGINT) AS count, avg(total_loans) AS avg_loan_amount
+_DISTRIBUTION_BODY = f"""
+SELECT overall_risk_category, CAST(count(*) AS BIGINT) AS count, {money_mean_sql("total_loans")} AS avg_loan_amount
 FROM customers GROUP BY overall_risk_category"""
 
 RISK_DISTRIBUTION_TIERED_SQL = (
@@ -272,5 +272,6 @@ def portfolio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PORTFOLIO_TOTALS_SQL = with_lines(scored_cte("scored", "valid", "tiered")) + """
 SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, CAST(count(*) AS BIGINT) AS valid_loans,
-  coalesce(sum(loan_amount), 0e0) AS principal, coalesce(sum(total_repayment), 0e0) AS repayments
+  coalesce(""" + money_sum_sql("loan_amount") + """, 0e0) AS principal,
+  coalesce(""" + money_sum_sql("total_repayment") + """, 0e0) AS repayments
 FROM scored"""

@@ -78,6 +78,15 @@ def category_sql(score: str) -> str:
     )
 
 
+def money_sum_sql(x: str) -> str:
+    """Exact sum of doubles taken to 18 decimal places, as the Spark jobs sum money."""
+    return f"CAST(sum(CAST({x} AS DECIMAL(31,18))) AS DOUBLE)"
+
+
+def money_mean_sql(x: str) -> str:
+    return f"({money_sum_sql(x)} / count(*))"
+
+
 def weight_sql(a: str) -> str:
     return f"CAST(CAST({a} AS DECIMAL(20,6)) * 1000000 AS HUGEINT)"
 
@@ -148,8 +157,9 @@ def customers_cte(name: str, scored: str) -> str:
     total_loans / (total_loans * 1.25e0) AS loan_to_value_ratio,
     loans, sum_w, sum_ws
   FROM (
-    SELECT customer_id, sum(loan_amount) AS total_loans, sum(total_repayment) AS total_repayments,
-      sum(monthly_payment) AS total_monthly_payment,
+    SELECT customer_id, {money_sum_sql('loan_amount')} AS total_loans,
+      {money_sum_sql('total_repayment')} AS total_repayments,
+      {money_sum_sql('monthly_payment')} AS total_monthly_payment,
       CAST(sum({weight_sql('loan_amount')} * credit_risk_score) // sum({weight_sql('loan_amount')}) AS BIGINT)
         AS avg_risk_score,
       sum({weight_sql('loan_amount')}) AS sum_w,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.numbers import WHITE_SPACE
 from loanrisk.operators import cleaning, identity, monitoring
 from loanrisk.plans.lines import classified_lines
-from loanrisk.plans.oracle_sql import _lit, with_lines
+from loanrisk.plans.oracle_sql import _lit, money_sum_sql, with_lines
 from loanrisk.sources import read_landing_files
 
 
@@ -27,7 +27,7 @@ SELECT m.source_file, m.producer, m.business_date, m.arrived_at AT TIME ZONE 'UT
 FROM landing_files m LEFT JOIN (
   SELECT source_file, count(*) AS total_lines, count_if(line_kind = 'header') AS header_lines,
     count_if(line_kind = 'valid') AS valid_lines, count_if(line_kind = 'rejected') AS rejected_lines,
-    sum(CASE WHEN line_kind = 'valid' THEN loan_amount END) AS valid_amount
+    """ + money_sum_sql("CASE WHEN line_kind = 'valid' THEN loan_amount END") + """ AS valid_amount
   FROM classified GROUP BY source_file) c USING (source_file)"""
 
 
@@ -71,7 +71,7 @@ SELECT f.business_date, CAST(f.files AS BIGINT) AS files,
   CAST(coalesce(v.late_loans, 0) AS BIGINT) AS late_loans
 FROM (SELECT business_date, count(*) AS files FROM landing_files GROUP BY 1) f
 LEFT JOIN (
-  SELECT m.business_date, count(*) AS valid_loans, sum(loan_amount) AS principal,
+  SELECT m.business_date, count(*) AS valid_loans, """ + money_sum_sql("loan_amount") + """ AS principal,
     count_if(issue_date < m.business_date - INTERVAL 30 DAY) AS late_loans
   FROM valid JOIN landing_files m USING (source_file) GROUP BY 1) v USING (business_date)"""
 

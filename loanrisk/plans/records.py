@@ -13,7 +13,7 @@ from loanrisk import schemas
 from loanrisk.functions.scoring import TIERED
 from loanrisk.operators import cleaning, portfolio, reports
 from loanrisk.operators.scoring import score_loans
-from loanrisk.plans.oracle_sql import customers_cte, scored_cte, with_records
+from loanrisk.plans.oracle_sql import customers_cte, money_mean_sql, scored_cte, with_records
 from loanrisk.sources import read_loan_records
 
 
@@ -64,8 +64,8 @@ def risk_distribution_from_records(spark: SparkSession, tables_dir: str) -> Data
 
 RISK_DISTRIBUTION_FROM_RECORDS_SQL = with_records(
     scored_cte("scored", "valid_records", "tiered"), customers_cte("customers", "scored")
-) + """
-SELECT overall_risk_category, CAST(count(*) AS BIGINT) AS count, avg(total_loans) AS avg_loan_amount
+) + f"""
+SELECT overall_risk_category, CAST(count(*) AS BIGINT) AS count, {money_mean_sql("total_loans")} AS avg_loan_amount
 FROM customers GROUP BY overall_risk_category"""
 
 
