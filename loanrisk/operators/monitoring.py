@@ -7,7 +7,7 @@ the manifest, so the join sides are as small as the number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.exact import exact_partial_sum, exact_sum
@@ -42,7 +42,12 @@ def landing_quality(classified: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def reject_rate_by_producer(classified: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per producer: data lines, rejected lines, their share and the leading reason."""
+    """Per producer: data lines, rejected lines, their share and the leading reason.
+
+    Lines are counted per (file, reason) first; after the manifest join one
+    aggregation per producer yields the totals and, with ``min_by`` over
+    (-lines, reason), the reason with most lines, ties by name.
+    """
     per_file_reason = (
         classified.where(F.col("line_kind") != HEADER)
         .groupBy("source_file", "reject_reason")
@@ -53,28 +58,24 @@ def reject_rate_by_producer(classified: DataFrame, manifest: DataFrame) -> DataF
         .groupBy("producer", "reject_reason")
         .agg(F.sum("lines").alias("lines"))
     )
-    rank = Window.partitionBy("producer").orderBy(F.desc("lines"), F.asc("reject_reason"))
-    top = (
-        per_producer_reason.where(F.col("reject_reason").isNotNull())
-        .withColumn("_rank", F.row_number().over(rank))
-        .where(F.col("_rank") == 1)
-        .select("producer", F.col("reject_reason").alias("top_reason"))
-    )
+    rejected = F.col("reject_reason").isNotNull()
     totals = per_producer_reason.groupBy("producer").agg(
         F.sum("lines").cast("bigint").alias("data_lines"),
-        F.coalesce(F.sum(F.when(F.col("reject_reason").isNotNull(), F.col("lines"))), F.lit(0))
-        .cast("bigint")
-        .alias("rejected_lines"),
+        F.sum(F.when(rejected, F.col("lines"))).cast("bigint").alias("rejected_lines"),
+        F.min_by(
+            F.col("reject_reason"), F.when(rejected, F.struct(-F.col("lines"), F.col("reject_reason")))
+        ).alias("top_reason"),
     )
     producers = manifest.select("producer").distinct()
-    result = producers.join(totals, "producer", "left").join(top, "producer", "left")
-    data = F.coalesce(F.col("data_lines"), F.lit(0).cast("bigint"))
-    rejected = F.coalesce(F.col("rejected_lines"), F.lit(0).cast("bigint"))
+    result = producers.join(totals, "producer", "left")
+    zero = F.lit(0).cast("bigint")
+    data = F.coalesce(F.col("data_lines"), zero)
+    rejected_lines = F.coalesce(F.col("rejected_lines"), zero)
     return result.select(
         "producer",
         data.alias("data_lines"),
-        rejected.alias("rejected_lines"),
-        F.when(data > 0, rejected / data).otherwise(F.lit(0.0)).alias("reject_share"),
+        rejected_lines.alias("rejected_lines"),
+        F.when(data > 0, rejected_lines / data).otherwise(F.lit(0.0)).alias("reject_share"),
         "top_reason",
     )
 
@@ -117,11 +118,11 @@ def redelivered_lines(classified: DataFrame) -> DataFrame:
 def duplicate_loan_ids(valid_with_value: DataFrame) -> DataFrame:
     """Loan ids on two or more valid lines: copies, distinct line texts, distinct files.
 
-    Lines are hash-partitioned by ``loan_id`` once; the distinct counts then
-    run on that partitioning without further shuffles.
+    Spark plans the two distinct counts with partial aggregation on
+    (loan id, text) and (loan id, file) before any shuffle, so even a loan id
+    on a large share of all lines sends few rows per task.
     """
-    by_id = valid_with_value.select("loan_id", "value", "source_file").repartition("loan_id")
-    per_id = by_id.groupBy("loan_id").agg(
+    per_id = valid_with_value.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("value").alias("distinct_values"),
         F.count_distinct("source_file").alias("files"),

@@ -72,11 +72,12 @@ FROM customers GROUP BY overall_risk_category"""
 def duplicate_loan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan ids on several records: copies, distinct whole rows and whether they conflict.
 
-    Records are hash-partitioned by ``loan_id`` once; both aggregations then
-    run on that partitioning without another shuffle.  Grouping treats NULL
-    as equal to NULL and NaN as equal to NaN.
+    Whole rows are counted first (partial aggregation removes exact copies
+    inside each task), then per loan id; a loan id on a large share of all
+    rows still sends one partial row per task.  Grouping treats NULL as
+    equal to NULL and NaN as equal to NaN.
     """
-    records = read_loan_records(spark, tables_dir).repartition("loan_id")
+    records = read_loan_records(spark, tables_dir)
     distinct_rows = records.groupBy(*schemas.LOAN_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
     per_id = distinct_rows.groupBy("loan_id").agg(
         F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows")
