@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.exact import exact_sum
@@ -38,3 +38,38 @@ def portfolio_totals(valid_scored: DataFrame) -> DataFrame:
         F.coalesce(exact_sum(F.col("loan_amount")), F.lit(0.0)).alias("principal"),
         F.coalesce(exact_sum(F.col("total_repayment")), F.lit(0.0)).alias("repayments"),
     )
+
+
+def largest_exposures(customers: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` customers by total borrowing, with their share of all principal.
+
+    The ranking is a distributed top-k (each task keeps its best ``top``
+    rows); the portfolio total is a scalar subquery, so no row is joined to
+    every other.
+    """
+    principal = customers.agg(exact_sum(F.col("total_loans"))).scalar()
+    order = [F.desc("total_loans"), F.asc("customer_id")]
+    best = customers.orderBy(*order).limit(top)
+    return best.select(
+        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
+        "customer_id",
+        "total_loans",
+        F.try_divide(F.col("total_loans"), principal).alias("share_of_principal"),
+        "avg_risk_score",
+        "overall_risk_category",
+    )
+
+
+def combined_exposure(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """Per customer id: valid loans and principal from landed lines, from typed records, and together."""
+    tagged = landed.select("customer_id", "loan_amount", F.lit(True).alias("_landed")).unionByName(
+        records.select("customer_id", "loan_amount", F.lit(False).alias("_landed"))
+    )
+    landed_row = F.col("_landed")
+    return tagged.groupBy("customer_id").agg(
+        F.count_if(landed_row).alias("landed_loans"),
+        F.coalesce(exact_sum(F.when(landed_row, F.col("loan_amount"))), F.lit(0.0)).alias("landed_principal"),
+        F.count_if(~landed_row).alias("record_loans"),
+        F.coalesce(exact_sum(F.when(~landed_row, F.col("loan_amount"))), F.lit(0.0)).alias("record_principal"),
+        exact_sum(F.col("loan_amount")).alias("total_principal"),
+    )

@@ -275,3 +275,18 @@ SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, CAST(count(*) A
   coalesce(""" + money_sum_sql("loan_amount") + """, 0e0) AS principal,
   coalesce(""" + money_sum_sql("total_repayment") + """, 0e0) AS repayments
 FROM scored"""
+
+
+def largest_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concentration report: the 20 customers with the largest total borrowing and their share."""
+    return reports.largest_exposures(customer_loans_tiered(spark, tables_dir), 20)
+
+
+LARGEST_EXPOSURES_SQL = with_lines(
+    scored_cte("scored", "valid", "tiered"), customers_cte("customers", "scored")
+) + f"""
+SELECT CAST(row_number() OVER (ORDER BY total_loans DESC, customer_id) AS BIGINT) AS rank,
+  customer_id, total_loans,
+  total_loans / (SELECT {money_sum_sql("total_loans")} FROM customers) AS share_of_principal,
+  avg_risk_score, overall_risk_category
+FROM customers ORDER BY total_loans DESC, customer_id LIMIT 20"""

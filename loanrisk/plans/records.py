@@ -13,7 +13,16 @@ from loanrisk import schemas
 from loanrisk.functions.scoring import TIERED
 from loanrisk.operators import cleaning, portfolio, reports
 from loanrisk.operators.scoring import score_loans
-from loanrisk.plans.oracle_sql import customers_cte, money_mean_sql, scored_cte, with_records
+from loanrisk.plans.lines import valid_loan_lines
+from loanrisk.plans.oracle_sql import (
+    CLASSIFIED_LINES_CTES,
+    RECORDS_CTES,
+    customers_cte,
+    money_mean_sql,
+    money_sum_sql,
+    scored_cte,
+    with_records,
+)
 from loanrisk.sources import read_loan_records
 
 
@@ -95,3 +104,36 @@ SELECT loan_id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS di
 FROM (SELECT loan_id, customer_id, loan_amount, interest_rate, loan_term, issue_date, count(*) AS n
       FROM loan_records GROUP BY ALL)
 GROUP BY loan_id HAVING sum(n) >= 2"""
+
+
+def record_reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected typed records per reason, for monitoring the second source system."""
+    rejected = reject_loan_records(spark, tables_dir)
+    return rejected.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+RECORD_REJECT_REASON_COUNTS_SQL = with_records() + """
+SELECT reject_reason, CAST(count(*) AS BIGINT) AS records FROM records
+WHERE reject_reason IS NOT NULL GROUP BY reject_reason"""
+
+
+def combined_customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer id: valid loans and principal from landed lines, from typed records, and in total."""
+    return reports.combined_exposure(valid_loan_lines(spark, tables_dir), valid_loan_records(spark, tables_dir))
+
+
+COMBINED_CUSTOMER_EXPOSURE_SQL = (
+    "WITH "
+    + ",\n".join((CLASSIFIED_LINES_CTES, RECORDS_CTES))
+    + f"""
+, tagged AS (
+  SELECT customer_id, loan_amount, true AS landed FROM valid
+  UNION ALL SELECT customer_id, loan_amount, false AS landed FROM valid_records)
+SELECT customer_id,
+  CAST(count_if(landed) AS BIGINT) AS landed_loans,
+  coalesce({money_sum_sql("CASE WHEN landed THEN loan_amount END")}, 0e0) AS landed_principal,
+  CAST(count_if(NOT landed) AS BIGINT) AS record_loans,
+  coalesce({money_sum_sql("CASE WHEN NOT landed THEN loan_amount END")}, 0e0) AS record_principal,
+  {money_sum_sql("loan_amount")} AS total_principal
+FROM tagged GROUP BY customer_id"""
+)

@@ -34,6 +34,9 @@ CASES = [
     (quality.daily_landing_volume, quality.DAILY_LANDING_VOLUME_SQL),
     (quality.redelivered_lines, quality.REDELIVERED_LINES_SQL),
     (quality.duplicate_loan_ids, quality.DUPLICATE_LOAN_IDS_SQL),
+    (lines.largest_exposures, lines.LARGEST_EXPOSURES_SQL),
+    (records.record_reject_reason_counts, records.RECORD_REJECT_REASON_COUNTS_SQL),
+    (records.combined_customer_exposure, records.COMBINED_CUSTOMER_EXPOSURE_SQL),
     (synthetic.generate_synthetic_loans, synthetic.GENERATE_SYNTHETIC_LOANS_SQL),
     (synthetic.assign_customer_profiles, synthetic.ASSIGN_CUSTOMER_PROFILES_SQL),
 ]
