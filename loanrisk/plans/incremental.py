@@ -51,6 +51,9 @@ class RunResult:
     files: int
 
 
+# A run's file list is broadcast to select its lines up to this many files.
+MAX_BROADCAST_FILES = 1_000_000
+
 # Partition written empty when a state folder is first used, so reads never miss the folder.
 _EMPTY_RUN = -1
 
@@ -123,7 +126,8 @@ def stage_run(
     if n_files == 0:
         return None
 
-    new_lines = lines.join(F.broadcast(new_files), "source_file", "left_semi")
+    files_side = F.broadcast(new_files) if n_files <= MAX_BROADCAST_FILES else new_files
+    new_lines = lines.join(files_side, "source_file", "left_semi")
     classified = cleaning.classify_lines(new_lines)
     cleaning.rejected_lines(classified).write.mode("overwrite").parquet(
         f"{state_dir}/{QUARANTINE}/run_id={run_id}"

@@ -11,12 +11,12 @@ from loanrisk.functions.csv_fields import CLOSED_FIELD_PATTERN, FIELD_PATTERN
 from loanrisk.functions.numbers import DOUBLE_TEXT, INTEGER_TEXT, ISO_DATE
 
 
-def _lit(s: str) -> str:
+def sql_literal(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
 def _double(x: str) -> str:
-    core = f"regexp_extract({x}, {_lit(DOUBLE_TEXT)}, 1)"
+    core = f"regexp_extract({x}, {sql_literal(DOUBLE_TEXT)}, 1)"
     return (
         f"(CASE WHEN {x} IS NULL OR {core} = '' THEN NULL "
         f"WHEN lower({core}) LIKE '%nan' THEN CAST('NaN' AS DOUBLE) "
@@ -28,11 +28,11 @@ def _double(x: str) -> str:
 
 
 def _bigint(x: str) -> str:
-    return f"TRY_CAST(nullif(regexp_extract({x}, {_lit(INTEGER_TEXT)}, 1), '') AS BIGINT)"
+    return f"TRY_CAST(nullif(regexp_extract({x}, {sql_literal(INTEGER_TEXT)}, 1), '') AS BIGINT)"
 
 
 def _date(x: str) -> str:
-    return f"(CASE WHEN regexp_matches({x}, {_lit(ISO_DATE)}) THEN TRY_CAST({x} AS DATE) END)"
+    return f"(CASE WHEN regexp_matches({x}, {sql_literal(ISO_DATE)}) THEN TRY_CAST({x} AS DATE) END)"
 
 
 def _finite(x: str) -> str:
@@ -93,9 +93,9 @@ def weight_sql(a: str) -> str:
 
 _UNQUOTE = (
     "lambda f: CASE WHEN NOT starts_with(f, '\"') THEN f "
-    f"WHEN regexp_matches(f, {_lit(CLOSED_FIELD_PATTERN)}) THEN "
-    f"replace(regexp_extract(f, {_lit(CLOSED_FIELD_PATTERN)}, 1), '\"\"', '\"') || "
-    f"regexp_extract(f, {_lit(CLOSED_FIELD_PATTERN)}, 2) "
+    f"WHEN regexp_matches(f, {sql_literal(CLOSED_FIELD_PATTERN)}) THEN "
+    f"replace(regexp_extract(f, {sql_literal(CLOSED_FIELD_PATTERN)}, 1), '\"\"', '\"') || "
+    f"regexp_extract(f, {sql_literal(CLOSED_FIELD_PATTERN)}, 2) "
     "ELSE replace(substr(f, 2), '\"\"', '\"') END"
 )
 
@@ -105,7 +105,7 @@ CLASSIFIED_LINES_CTES = f"""
 fields AS (
   SELECT source_file, line_no, value,
     CASE WHEN strpos(value, '"') = 0 THEN string_split(value, ',')
-         ELSE list_transform(regexp_extract_all(value || ',', {_lit(FIELD_PATTERN)}, 1), {_UNQUOTE})
+         ELSE list_transform(regexp_extract_all(value || ',', {sql_literal(FIELD_PATTERN)}, 1), {_UNQUOTE})
     END AS f
   FROM loan_lines
 ),

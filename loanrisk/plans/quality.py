@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.numbers import WHITE_SPACE
 from loanrisk.operators import cleaning, identity, monitoring
 from loanrisk.plans.lines import classified_lines
-from loanrisk.plans.oracle_sql import _lit, money_sum_sql, with_lines
+from loanrisk.plans.oracle_sql import money_sum_sql, sql_literal, with_lines
 from loanrisk.sources import read_landing_files
 
 
@@ -84,7 +84,7 @@ def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 REDELIVERED_LINES_SQL = with_lines() + f"""
 SELECT value, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT source_file) AS BIGINT) AS files,
   min(source_file) AS first_file
-FROM classified WHERE NOT is_header AND NOT regexp_matches(value, {_lit("^" + WHITE_SPACE + "*$")})
+FROM classified WHERE NOT is_header AND NOT regexp_matches(value, {sql_literal("^" + WHITE_SPACE + "*$")})
 GROUP BY value HAVING count(*) >= 2"""
 
 

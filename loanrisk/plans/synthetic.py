@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk import schemas
-from loanrisk.functions.scoring import TIERED
-from loanrisk.operators import cleaning, portfolio, reports, synthetic
-from loanrisk.operators.scoring import score_loans
+from loanrisk.operators import cleaning, reports, synthetic
 from loanrisk.plans.jobs import NAMESPACE, run_customer_table_job
 from loanrisk.sinks import shared_work_dir
 from loanrisk.sources import read_loan_lines, read_risk_profiles, read_text_lines
@@ -77,13 +75,6 @@ def synthetic_portfolio_report(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.sort_distribution(reports.risk_distribution(spark.table(table)))
 
 
-def synthetic_book_summary(spark: SparkSession, profiles: DataFrame, n_loans: int) -> DataFrame:
-    """Customer roll-up of a generated book without writing files (for sizing studies)."""
-    loans = synthetic.generate_loans(spark, profiles, n_loans)
-    valid = cleaning.valid_records(cleaning.classify_records(loans))
-    return portfolio.customer_summary(score_loans(valid, TIERED), TIERED)
-
-
 def _uniform_sql(tag: str, key: str, seed: int = synthetic.DEFAULT_SEED) -> str:
     text = f"concat_ws(':', '{seed}', '{tag}', CAST({key} AS VARCHAR))"
     return f"(CAST(('0x' || substr(md5({text}), 1, 13)) AS BIGINT) / 4503599627370496e0)"

@@ -35,6 +35,11 @@ from loanrisk.sources.text_files import number_lines, relative_path
 
 QUARANTINE_DIR = "quarantine"
 CUSTOMERS_DIR = "customers"
+SNAPSHOTS_DIR = "customer_snapshots"
+# Every this many micro-batches the current customer table is written whole,
+# so later batches and readers read one snapshot plus the change log after it.
+SNAPSHOT_EVERY = 20
+_NO_SNAPSHOT = -1
 DISTRIBUTION_DIR = "distribution"
 CHECKPOINTS_DIR = "checkpoints"
 # Total borrowing is summed exactly in the report deltas.
@@ -87,6 +92,40 @@ def _latest_per_customer(rows: DataFrame, columns: list[str]) -> DataFrame:
     return latest.select("customer_id", *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
+def _latest_snapshot(spark: SparkSession, state_dir: str, before: int | None) -> tuple[int, DataFrame]:
+    """Id and rows of the newest customer snapshot older than ``before`` (all when None)."""
+    snapshots = spark.read.option("basePath", f"{state_dir}/{SNAPSHOTS_DIR}").parquet(
+        f"{state_dir}/{SNAPSHOTS_DIR}/batch_id=*"
+    )
+    ids = snapshots.select("batch_id") if before is None else snapshots.select("batch_id").where(
+        F.col("batch_id") < before
+    )
+    newest = ids.agg(F.max("batch_id")).first()[0]
+    newest = _NO_SNAPSHOT if newest is None else int(newest)
+    return newest, snapshots.where(F.col("batch_id") == newest)
+
+
+def _customers_before(spark: SparkSession, state_dir: str, before: int | None) -> DataFrame:
+    """Latest row per customer from the newest snapshot and the change log after it."""
+    columns = [c for c in schemas.CUSTOMER_LOAN_COLUMNS if c != "customer_id"]
+    snapshot_id, snapshot = _latest_snapshot(spark, state_dir, before)
+    log = _read_batches(spark, f"{state_dir}/{CUSTOMERS_DIR}")
+    rows = snapshot.select("customer_id", *columns, "batch_id")
+    if log is not None:
+        recent = log.where(F.col("batch_id") > snapshot_id)
+        if before is not None:
+            recent = recent.where(F.col("batch_id") < before)
+        rows = rows.unionByName(recent.select("customer_id", *columns, "batch_id"))
+    return rows
+
+
+def _start_snapshots(spark: SparkSession, state_dir: str) -> None:
+    """An empty snapshot, so the snapshot folder always exists (idempotent)."""
+    spark.createDataFrame([], schemas.CUSTOMER_LOANS).write.mode("overwrite").parquet(
+        f"{state_dir}/{SNAPSHOTS_DIR}/batch_id={_NO_SNAPSHOT}"
+    )
+
+
 def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """A ``batch_id``-partitioned folder, or None before its first micro-batch."""
     try:
@@ -119,6 +158,7 @@ def start_customer_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     interval: str = "1 minute",
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep per-customer summaries and the risk distribution current as files land."""
     stream = landed_text_stream(spark, landing_dir, max_files_per_trigger)
@@ -140,13 +180,19 @@ def start_customer_stream(
         batch_path = f"{customers_path}/batch_id={batch_id}"
         changed.write.mode("overwrite").parquet(batch_path)
         changed = spark.read.parquet(batch_path)
-        history = _read_batches(spark, customers_path)
-        earlier = history.where(F.col("batch_id") < batch_id).join(
+        earlier = _customers_before(spark, state_dir, batch_id).join(
             changed.select("customer_id"), "customer_id", "left_semi"
         )
         previous = _latest_per_customer(earlier, columns)
         delta = _distribution_delta(changed, previous)
         delta.write.mode("overwrite").parquet(f"{state_dir}/{DISTRIBUTION_DIR}/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            whole = _latest_per_customer(_customers_before(spark, state_dir, batch_id + 1), columns)
+            whole.select(*schemas.CUSTOMER_LOAN_COLUMNS).write.mode("overwrite").parquet(
+                f"{state_dir}/{SNAPSHOTS_DIR}/batch_id={batch_id}"
+            )
+
+    _start_snapshots(spark, state_dir)
 
     writer = (
         partials.writeStream.outputMode("update")
@@ -162,11 +208,14 @@ def run_landing_streams(
     state_dir: str,
     max_files_per_trigger: int = 1,
     model: ScoringModel = TIERED,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Process every file landed so far with both queries, then stop (restartable)."""
     queries = [
         start_quarantine_stream(spark, landing_dir, state_dir, max_files_per_trigger),
-        start_customer_stream(spark, landing_dir, state_dir, model, max_files_per_trigger),
+        start_customer_stream(
+            spark, landing_dir, state_dir, model, max_files_per_trigger, snapshot_every=snapshot_every
+        ),
     ]
     for query in queries:
         query.awaitTermination()
@@ -174,11 +223,11 @@ def run_landing_streams(
 
 def current_customers(spark: SparkSession, state_dir: str) -> DataFrame:
     """The customer table as of the latest micro-batch: latest row per customer."""
-    history = _read_batches(spark, f"{state_dir}/{CUSTOMERS_DIR}")
-    if history is None:
-        return spark.createDataFrame([], schemas.CUSTOMER_LOANS)
+    _start_snapshots(spark, state_dir)
     columns = [c for c in schemas.CUSTOMER_LOAN_COLUMNS if c != "customer_id"]
-    return _latest_per_customer(history, columns).select(*schemas.CUSTOMER_LOAN_COLUMNS)
+    return _latest_per_customer(_customers_before(spark, state_dir, None), columns).select(
+        *schemas.CUSTOMER_LOAN_COLUMNS
+    )
 
 
 def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
