@@ -111,9 +111,11 @@ def stage_run(
     state_dir: str,
     max_files: int | None = None,
     model: ScoringModel = TIERED,
+    initialised: bool = False,
 ) -> StagedRun | None:
     """Write the next run's rejects and merged sums; nothing is visible until :func:`commit_run`."""
-    initialise(spark, state_dir)
+    if not initialised:
+        initialise(spark, state_dir)
     last = _last_committed_run(spark, state_dir)
     run_id = 0 if last is None else last + 1
     pending = manifest.join(loaded_files(spark, state_dir).select("source_file"), "source_file", "left_anti")
@@ -133,7 +135,7 @@ def stage_run(
         f"{state_dir}/{QUARANTINE}/run_id={run_id}"
     )
     batch = portfolio.customer_partials(score_loans(cleaning.valid_lines(classified), model))
-    previous = customer_partials(spark, state_dir)
+    previous = None if last is None else spark.read.parquet(f"{state_dir}/{PARTIALS}/run_id={last}")
     merged = batch if previous is None else portfolio.merge_partials(previous.unionByName(batch))
     merged.write.mode("overwrite").parquet(f"{state_dir}/{PARTIALS}/run_id={run_id}")
     return StagedRun(run_id, new_files, n_files)
@@ -151,9 +153,10 @@ def run_once(
     state_dir: str,
     max_files: int | None = None,
     model: ScoringModel = TIERED,
+    initialised: bool = False,
 ) -> RunResult:
     """Load the next group of unloaded files; returns the run id and number of files."""
-    staged = stage_run(spark, lines, manifest, state_dir, max_files, model)
+    staged = stage_run(spark, lines, manifest, state_dir, max_files, model, initialised)
     if staged is None:
         return RunResult(None, 0)
     commit_run(state_dir, staged)
@@ -161,10 +164,16 @@ def run_once(
 
 
 def publish(
-    spark: SparkSession, state_dir: str, table: str, model: ScoringModel = TIERED, location_root: str | None = None
+    spark: SparkSession,
+    state_dir: str,
+    table: str,
+    model: ScoringModel = TIERED,
+    location_root: str | None = None,
+    initialised: bool = False,
 ) -> None:
     """Replace the customer table with the latest committed snapshot."""
-    initialise(spark, state_dir)
+    if not initialised:
+        initialise(spark, state_dir)
     partials = customer_partials(spark, state_dir)
     if partials is None:
         customers = spark.createDataFrame([], schemas.CUSTOMER_LOANS)
@@ -184,8 +193,9 @@ def load_new_files(
     location_root: str | None = None,
 ) -> RunResult:
     """One scheduled run: load pending files (at most ``max_files``) and publish the table."""
-    result = run_once(spark, lines, manifest, state_dir, max_files, model)
-    publish(spark, state_dir, table, model, location_root)
+    initialise(spark, state_dir)
+    result = run_once(spark, lines, manifest, state_dir, max_files, model, initialised=True)
+    publish(spark, state_dir, table, model, location_root, initialised=True)
     return result
 
 
