@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A split table beyond this many rows is joined without a broadcast.
-MAX_BROADCAST_SPLITS = 2_000_000
+MAX_BROADCAST_SPLITS = 500_000
 
 
 def read_text_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:

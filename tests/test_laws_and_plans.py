@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from loanrisk.functions.scoring import TIERED
-from loanrisk.operators import cleaning, portfolio
+from loanrisk.operators import cleaning, monitoring, portfolio
 from loanrisk.operators.scoring import score_loans
 from loanrisk.plans import lines, quality
 from loanrisk.sources import read_loan_lines
@@ -77,3 +77,33 @@ def test_scan_prunes_columns(spark, small):
     text = records_plan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(loan_id), GreaterThan(loan_id,5)]" in text
     assert "ReadSchema: struct<loan_id:string>" in text
+
+
+def _hot_lines(spark):
+    """Made-up landed lines where one customer owns a third of all loans."""
+    rows = []
+    for i in range(1, 3001):
+        customer = "7" if i % 3 == 0 else str(1000 + i)
+        rows.append(("hot.csv", i, f"{i},{customer},{1000 + i}.50,5.5,36,2024-01-01"))
+    return spark.createDataFrame(rows, "source_file string, line_no bigint, value string")
+
+
+def test_hot_customer_is_pre_aggregated(spark):
+    lines_df = _hot_lines(spark)
+    scored = score_loans(cleaning.valid_lines(cleaning.classify_lines(lines_df)))
+    customers = portfolio.customer_summary(scored)
+    plan = customers._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning(customer_id")
+    assert "partial_sum" in plan[exchange:]
+    hot = customers.where("customer_id = '7'").first()
+    assert hot.low_risk_loans + hot.medium_risk_loans + hot.high_risk_loans == 1000
+
+
+def test_reports_pre_aggregate_before_shuffle(spark):
+    lines_df = _hot_lines(spark).unionByName(_hot_lines(spark).selectExpr("'copy.csv' AS source_file", "line_no", "value"))
+    classified = cleaning.classify_lines(lines_df)
+    for df in (monitoring.redelivered_lines(classified), monitoring.duplicate_loan_ids(classified)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        first_exchange = plan.rindex("Exchange hashpartitioning")
+        assert "partial_count" in plan[first_exchange:] or "HashAggregate" in plan[first_exchange:]
+    assert monitoring.redelivered_lines(classified).count() == 3000
