@@ -89,3 +89,12 @@ def evaluation(predictions: DataFrame) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg((F.col("learned_category") == F.col("risk_category")).cast("double")).alias("category_accuracy"),
     )
+
+
+def save(fitted: PipelineModel, path: str) -> None:
+    """Store the fitted pipeline (replacing an earlier one at ``path``) for scoring jobs."""
+    fitted.write().overwrite().save(path)
+
+
+def load(path: str) -> PipelineModel:
+    return PipelineModel.load(path)

@@ -16,9 +16,10 @@ def learned_risk_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scored_lines(spark, tables_dir, TIERED)
     settings = learned.TrainingSettings()
     labelled = learned.with_label(scored, F.concat_ws(":", "source_file", "line_no"), settings)
-    shared_work_dir(spark)
+    work = shared_work_dir(spark)
     labelled = labelled.checkpoint(eager=True)
     fitted = learned.fit(labelled, settings)
+    learned.save(fitted, f"{work}/loanrisk/learned_risk_score_model")
     predictions = learned.learned_scores(fitted, labelled, TIERED)
     return predictions.select(
         "source_file",

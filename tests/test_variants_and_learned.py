@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import collections
+import tempfile
 import unicodedata
 
+from pyspark.sql import functions as F
+
 from loanrisk.operators import learned
 from loanrisk.plans import learned as learned_plan
 from loanrisk.plans import lines, quality
+from loanrisk.plans.lines import scored_lines
 
 
 def test_id_variants_brute_force(spark, odd):
@@ -33,3 +37,16 @@ def test_learned_score_held_out(spark, medium):
     assert held_out.loans > 1000
     assert held_out.mean_abs_error < 10
     assert held_out.category_accuracy > 0.9
+
+
+def test_learned_model_round_trip(spark, small):
+    scored = scored_lines(spark, small)
+    settings = learned.TrainingSettings(max_iter=5, max_depth=3)
+    labelled = learned.with_label(scored, F.concat_ws(":", "source_file", "line_no"), settings)
+    fitted = learned.fit(labelled, settings)
+    path = tempfile.mkdtemp(prefix="loanrisk-model-") + "/model"
+    learned.save(fitted, path)
+    again = learned.load(path)
+    a = learned.learned_scores(fitted, labelled).select("source_file", "line_no", "learned_score")
+    b = learned.learned_scores(again, labelled).select("source_file", "line_no", "learned_score")
+    assert a.exceptAll(b).count() == 0 and a.count() == labelled.count()
