@@ -37,9 +37,30 @@ DOUBLE_TEXT = _padded(DECIMAL_NUMBER)
 INTEGER_TEXT = _padded(INTEGER_NUMBER)
 
 
+_DIGITS = "0123456789"
+
+
+def _plain_number(text: Column, allowed_rest: tuple[str, ...]) -> Column:
+    """True when ``text`` is an optional sign, digits and the allowed point, checked without a regex.
+
+    ``allowed_rest`` lists what may remain once the digits are removed; a
+    sign must come first and at least one digit must be present.
+    """
+    rest = F.translate(text, _DIGITS, "")
+    signed = text.startswith("-") | text.startswith("+")
+    unsigned_ok = rest.isin(*[r for r in allowed_rest if not r.startswith(("-", "+"))])
+    signed_ok = signed & rest.isin(*[r for r in allowed_rest if r.startswith(("-", "+"))])
+    return (unsigned_ok | signed_ok) & (F.length(text) > F.length(rest))
+
+
 def double_core(text: Column) -> Column:
-    """The number inside ``text`` without padding, or '' when it is not a decimal or nan/inf."""
-    return F.regexp_extract(text, DOUBLE_TEXT, 1)
+    """The number inside ``text`` without padding, or '' when it is not a decimal or nan/inf.
+
+    The common shape (sign, digits, one point) is recognised with cheap
+    string functions; only other texts are matched against the full grammar.
+    """
+    plain = _plain_number(text, ("", ".", "-", "-.", "+", "+."))
+    return F.when(plain, text).otherwise(F.regexp_extract(text, DOUBLE_TEXT, 1))
 
 
 def double_from_core(core: Column) -> Column:
@@ -58,7 +79,8 @@ def parse_double(text: Column) -> Column:
 
 def integer_core(text: Column) -> Column:
     """Sign and digits inside ``text`` without padding, or ''."""
-    return F.regexp_extract(text, INTEGER_TEXT, 1)
+    plain = _plain_number(text, ("", "-", "+"))
+    return F.when(plain, text).otherwise(F.regexp_extract(text, INTEGER_TEXT, 1))
 
 
 def bigint_from_core(core: Column) -> Column:

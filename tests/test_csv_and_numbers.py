@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanrisk.functions.csv_fields import csv_fields
-from loanrisk.functions.numbers import parse_bigint, parse_double, parse_iso_date
+from loanrisk.functions.numbers import (
+    DOUBLE_TEXT,
+    INTEGER_TEXT,
+    double_core,
+    integer_core,
+    parse_bigint,
+    parse_double,
+    parse_iso_date,
+)
 
 
 def split_all(spark, texts):
@@ -66,3 +74,17 @@ def test_dates(spark):
     got = [r.d for r in df.select(parse_iso_date(F.col("t")).alias("d")).collect()]
     assert str(got[0]) == "2024-01-05"
     assert got[1:] == [None] * 6
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789.-+eE nafi", min_size=0, max_size=8), min_size=30, max_size=30))
+def test_fast_path_agrees_with_grammar(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        double_core(F.col("t")).alias("d"),
+        F.regexp_extract("t", DOUBLE_TEXT, 1).alias("d_full"),
+        integer_core(F.col("t")).alias("n"),
+        F.regexp_extract("t", INTEGER_TEXT, 1).alias("n_full"),
+    ).collect()
+    for text, row in zip(texts, got):
+        assert (row.d, row.n) == (row.d_full, row.n_full), text
