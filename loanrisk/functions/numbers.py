@@ -93,8 +93,18 @@ def parse_bigint(text: Column) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
-    """A real calendar date written ``YYYY-MM-DD`` as DATE; NULL otherwise."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    """A real calendar date written ``YYYY-MM-DD`` as DATE; NULL otherwise.
+
+    The shape test is :data:`ISO_DATE` written with plain string functions:
+    ten characters, eight ASCII digits and dashes at positions 5 and 8.
+    """
+    shaped = (
+        (F.length(text) == 10)
+        & (F.translate(text, _DIGITS, "") == "--")
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+    )
+    return F.when(shaped, text.try_cast("date"))
 
 
 def is_finite(x: Column) -> Column:

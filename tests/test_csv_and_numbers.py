@@ -12,6 +12,7 @@ from loanrisk.functions.csv_fields import csv_fields
 from loanrisk.functions.numbers import (
     DOUBLE_TEXT,
     INTEGER_TEXT,
+    ISO_DATE,
     double_core,
     integer_core,
     parse_bigint,
@@ -88,3 +89,15 @@ def test_fast_path_agrees_with_grammar(spark, texts):
     ).collect()
     for text, row in zip(texts, got):
         assert (row.d, row.n) == (row.d_full, row.n_full), text
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789-/ a", min_size=8, max_size=11), min_size=30, max_size=30))
+def test_date_shape_matches_pattern(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        parse_iso_date(F.col("t")).alias("d"),
+        F.when(F.col("t").rlike(ISO_DATE), F.col("t").try_cast("date")).alias("d_pattern"),
+    ).collect()
+    for text, row in zip(texts, got):
+        assert row.d == row.d_pattern, text
