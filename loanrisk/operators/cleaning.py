@@ -61,6 +61,16 @@ VALID = "valid"
 REJECTED = "rejected"
 
 
+def _one_row(df: DataFrame, keep: list[str], *fields: Column) -> DataFrame:
+    """``keep`` plus ``fields`` as columns, produced by a one-row ``inline`` generator.
+
+    Catalyst neither pushes filters through a generator nor inlines its
+    outputs into later expressions, so each field is computed once per row
+    and the generated code of each step stays small.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each line into six positional fields and typed values.
 
@@ -68,39 +78,49 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``source_file``, ``line_no`` and ``value``.  Missing fields are NULL,
     extra fields are ignored, ids keep their exact text.
 
-    The field texts come out of a one-row ``inline`` generator: Catalyst
-    does not push later filters through a generator, so each line is split
-    and its number grammars matched exactly once, instead of once per
-    predicate that uses a field.  Only cheap casts sit above it.
+    Three small steps, each a one-row generator: the field texts (split and
+    unquoted), the number texts matched against their grammars, and the
+    typed values.  Each line is split and matched exactly once, and every
+    later predicate refers to plain columns.
     """
-    fields = F.col("_fields")
+    keep = ["source_file", "line_no", "value"]
+    split = spread(lines).select(*keep, raw_csv_fields(F.col("value")).alias("_fields"))
 
     def field(i: int) -> Column:
-        return unquote_field(F.get(fields, i))
+        return unquote_field(F.get(F.col("_fields"), i))
 
-    texts = F.struct(
-        F.size(fields).cast("int").alias("n_fields"),
+    texts = _one_row(
+        split,
+        keep,
+        F.size(F.col("_fields")).cast("int").alias("n_fields"),
         field(0).alias("loan_id"),
         field(1).alias("customer_id"),
-        double_core(field(2)).alias("_amount"),
-        double_core(field(3)).alias("_rate"),
-        integer_core(field(4)).alias("_term"),
+        field(2).alias("_amount"),
+        field(3).alias("_rate"),
+        field(4).alias("_term"),
         field(5).alias("_date"),
     )
-    split = spread(lines).select("source_file", "line_no", "value", raw_csv_fields(F.col("value")).alias("_fields"))
-    generated = split.select("source_file", "line_no", "value", F.inline(F.array(texts)))
-    return generated.select(
-        "source_file",
-        "line_no",
-        "value",
-        "n_fields",
+    passed = ["n_fields", "loan_id", "customer_id"]
+    cores = _one_row(
+        texts,
+        keep,
+        *[F.col(c) for c in passed],
+        double_core(F.col("_amount")).alias("_amount"),
+        double_core(F.col("_rate")).alias("_rate"),
+        integer_core(F.col("_term")).alias("_term"),
+        parse_iso_date(F.col("_date")).alias("issue_date"),
+    )
+    return _one_row(
+        cores,
+        keep,
+        F.col("n_fields"),
         (F.col("loan_id") == F.lit(HEADER_FIRST_FIELD)).alias("is_header"),
-        "loan_id",
-        "customer_id",
+        F.col("loan_id"),
+        F.col("customer_id"),
         double_from_core(F.col("_amount")).alias("loan_amount"),
         double_from_core(F.col("_rate")).alias("interest_rate"),
         bigint_from_core(F.col("_term")).alias("loan_term"),
-        parse_iso_date(F.col("_date")).alias("issue_date"),
+        F.col("issue_date"),
     )
 
 

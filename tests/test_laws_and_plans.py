@@ -62,7 +62,8 @@ def test_customer_job_plan(spark, small):
     customers.write.format("noop").mode("overwrite").save()
     plan = _plan(customers)
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Generate") == 1
+    # the parse is three one-row generator steps, each line split exactly once
+    assert plan.count("Generate") == 3
     assert plan.count("regexp_extract_all") == 1
     # one shuffle for the aggregation; a narrow table is spread first, nothing else
     assert plan.count("Exchange hashpartitioning(customer_id") == 1
