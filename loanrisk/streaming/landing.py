@@ -249,5 +249,5 @@ def current_distribution(spark: SparkSession, state_dir: str) -> DataFrame:
     return sums.where(F.col("count") > 0).select(
         "overall_risk_category",
         F.col("count").cast("bigint").alias("count"),
-        (F.col("total") / F.col("count")).cast("double").alias("avg_loan_amount"),
+        F.try_divide(F.col("total").cast("double"), F.col("count")).alias("avg_loan_amount"),
     )

@@ -8,6 +8,7 @@ from loanrisk.functions.scoring import FLAT, TIERED
 from loanrisk.operators import portfolio
 from loanrisk.operators.scoring import score_loans
 
+# Made-up loans for the test, on and around the model edges:
 # customer, amount, rate, term, repayment, tiered score, tiered category, flat score
 CASES = [
     ("A", 1000.0, 3.0, 120, 1300.0, 773, "Low Risk", 619),
