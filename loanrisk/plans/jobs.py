@@ -14,6 +14,7 @@ line_no, value``) or a folder of raw text files, chosen with ``input_format``.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -85,6 +86,11 @@ def _report(observation: Observation) -> LineCounts:
     return counts
 
 
+def _stamp(as_of: dt.datetime | None):
+    """``processing_timestamp`` column: ``as_of`` when given (reruns, backfills), else the run time."""
+    return None if as_of is None else F.lit(as_of).cast("timestamp")
+
+
 def _quarantine(spark: SparkSession, classified: DataFrame, table: str, root: str | None) -> None:
     replace_table(spark, cleaning.rejected_lines(classified), table, QUARANTINE, root)
 
@@ -97,12 +103,15 @@ def run_customer_table_job(
     input_format: str = "lines",
     model: ScoringModel = TIERED,
     location_root: str | None = None,
+    as_of: dt.datetime | None = None,
 ) -> LineCounts:
     """Lines -> validate -> score -> per-customer table (replaced); rejects quarantined."""
     classified = cleaning.classify_lines(read_input_lines(spark, input_location, input_format))
     _quarantine(spark, classified, quarantine_table, location_root)
     counted, observation = _counted(classified, "customer_table_lines")
-    customers = portfolio.customer_summary(score_loans(cleaning.valid_lines(counted), model), model)
+    customers = portfolio.customer_summary(
+        score_loans(cleaning.valid_lines(counted), model), model, _stamp(as_of)
+    )
     replace_table(spark, customers, table, schemas.CUSTOMER_LOANS, location_root)
     return _report(observation)
 
@@ -137,11 +146,14 @@ def run_json_summaries_job(
     output_dir: str,
     input_format: str = "lines",
     model: ScoringModel = FLAT,
+    as_of: dt.datetime | None = None,
 ) -> LineCounts:
     """Lines -> validate -> score -> per-customer JSON Lines files (folder replaced)."""
     classified = cleaning.classify_lines(read_input_lines(spark, input_location, input_format))
     counted, observation = _counted(classified, "json_summary_lines")
-    customers = portfolio.customer_summary(score_loans(cleaning.valid_lines(counted), model), model)
+    customers = portfolio.customer_summary(
+        score_loans(cleaning.valid_lines(counted), model), model, _stamp(as_of)
+    )
     session_zone = spark.conf.get("spark.sql.session.timeZone")
     utc_text = F.date_format(
         F.to_utc_timestamp(F.col("processing_timestamp"), session_zone), "yyyy-MM-dd HH:mm:ss"
@@ -162,11 +174,14 @@ def run_records_customer_table_job(
     quarantine_table: str,
     model: ScoringModel = TIERED,
     location_root: str | None = None,
+    as_of: dt.datetime | None = None,
 ) -> None:
     """Typed records -> validate -> score -> per-customer table (replaced); rejects quarantined."""
     classified = cleaning.classify_records(spark.read.schema(schemas.LOANS).parquet(records_location))
     replace_table(spark, cleaning.rejected_records(classified), quarantine_table, RECORD_QUARANTINE, location_root)
-    customers = portfolio.customer_summary(score_loans(cleaning.valid_records(classified), model), model)
+    customers = portfolio.customer_summary(
+        score_loans(cleaning.valid_records(classified), model), model, _stamp(as_of)
+    )
     replace_table(spark, customers, table, schemas.CUSTOMER_LOANS, location_root)
 
 

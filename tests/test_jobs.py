@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -90,3 +91,14 @@ def test_text_files_numbered_like_the_table(spark, small):
         "value",
     )
     assert rows_of(back.collect()) == rows_of(landed.collect())
+
+
+def test_pinned_processing_time(spark, small):
+    table, rejects = _names()
+    as_of = dt.datetime(2024, 12, 31, 23, 59, 58)
+    jobs.run_customer_table_job(
+        spark, table_path(small, "loan_lines"), table, rejects,
+        location_root=tempfile.mkdtemp(prefix="loanrisk-tables-"), as_of=as_of,
+    )
+    stamps = {r.processing_timestamp for r in spark.table(table).select("processing_timestamp").distinct().collect()}
+    assert stamps == {as_of}
