@@ -102,3 +102,25 @@ def test_pinned_processing_time(spark, small):
     )
     stamps = {r.processing_timestamp for r in spark.table(table).select("processing_timestamp").distinct().collect()}
     assert stamps == {as_of}
+
+
+def test_line_numbers_across_splits(spark):
+    """One file read as many splits still numbers its lines 1..n in file order."""
+    folder = tempfile.mkdtemp(prefix="loanrisk-split-")
+    # made-up lines of varying length for the test
+    texts = [f"{i},c{i % 97},{i * 1.5:.2f},5.0,12,2024-01-01" + "x" * (i % 13) for i in range(1, 60001)]
+    with open(os.path.join(folder, "big.csv"), "w") as out:
+        out.write("\n".join(texts) + "\n")
+    with open(os.path.join(folder, "small.csv"), "w") as out:
+        out.write("a\nb\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        lines = read_text_lines(spark, folder, root=folder)
+        assert lines.rdd.getNumPartitions() > 10
+        got = {(r.source_file, r.line_no): r.value for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = {("big.csv", i + 1): t for i, t in enumerate(texts)}
+    expected.update({("small.csv", 1): "a", ("small.csv", 2): "b"})
+    assert got == expected
