@@ -9,7 +9,7 @@ from loanrisk.functions.numbers import WHITE_SPACE
 from loanrisk.operators import cleaning, identity, monitoring
 from loanrisk.plans.lines import classified_lines
 from loanrisk.plans.oracle_sql import money_sum_sql, sql_literal, with_lines
-from loanrisk.sources import read_landing_files
+from loanrisk.sources import read_landing_files, read_loan_lines
 
 
 def landing_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ LEFT JOIN (
 
 def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical data lines delivered more than once, with copies, files and first file."""
-    return monitoring.redelivered_lines(classified_lines(spark, tables_dir))
+    return monitoring.redelivered_lines(classified_lines(spark, tables_dir), read_loan_lines(spark, tables_dir))
 
 
 REDELIVERED_LINES_SQL = with_lines() + f"""
