@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.exact import exact_partial_sum, exact_sum
 from loanrisk.functions.numbers import WHITE_SPACE
 from loanrisk.operators.cleaning import HEADER, REJECTED, VALID
+from loanrisk.sinks import shared_work_dir
 
 
 def per_file_counts(classified: DataFrame) -> DataFrame:
@@ -112,6 +113,7 @@ def file_ranks(files: DataFrame) -> DataFrame:
     without pulling the files into one task.  The result is checkpointed so
     every later use sees the same ranks.
     """
+    shared_work_dir(files.sparkSession)
     ranked = files.select("source_file").distinct().orderBy("source_file")
     return ranked.withColumn("_file_rank", F.monotonically_increasing_id()).checkpoint(eager=True)
 
