@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 import uuid
@@ -124,3 +125,17 @@ def test_line_numbers_across_splits(spark):
     expected = {("big.csv", i + 1): t for i, t in enumerate(texts)}
     expected.update({("small.csv", 1): "a", ("small.csv", 2): "b"})
     assert got == expected
+
+
+def test_json_lines_are_objects_with_twelve_keys(spark, small):
+    out = os.path.join(tempfile.mkdtemp(prefix="loanrisk-json-"), "summaries")
+    jobs.run_json_summaries_job(spark, table_path(small, "loan_lines"), out)
+    objects = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    expected = {r.customer_id: r for r in lines.customer_loans_flat(spark, small).collect()}
+    assert len(objects) == len(expected)
+    keys = [f.name for f in jobs.JSON_SUMMARY.fields]
+    for obj in objects:
+        assert sorted(obj) == sorted(keys)
+        row = expected[obj["customer_id"]]
+        assert obj["total_loans"] == row.total_loans and obj["avg_risk_score"] == row.avg_risk_score
+        assert isinstance(obj["low_risk_loans"], int) and isinstance(obj["processing_timestamp"], str)
