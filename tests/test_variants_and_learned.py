@@ -8,7 +8,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
-from loanrisk.operators import learned
+from loanrisk.operators import identity, learned
 from loanrisk.plans import learned as learned_plan
 from loanrisk.plans import lines, quality
 from loanrisk.plans.lines import scored_lines
@@ -50,3 +50,15 @@ def test_learned_model_round_trip(spark, small):
     a = learned.learned_scores(fitted, labelled).select("source_file", "line_no", "learned_score")
     b = learned.learned_scores(again, labelled).select("source_file", "line_no", "learned_score")
     assert a.exceptAll(b).count() == 0 and a.count() == labelled.count()
+
+
+def test_id_normal_forms_on_odd_spellings(spark):
+    # made-up customer id spellings for the test
+    ids = ["0123", "123", "123 ", "123 ", "１２３", "000", "0", "", "  ", "77", "077"]
+    valid = spark.createDataFrame([(i,) for i in ids], "customer_id string")
+    got = {r.normal_id: (r.variants, list(r.raw_ids), r.valid_loans) for r in identity.id_variants(valid).collect()}
+    assert got == {
+        "123": (5, sorted(["0123", "123", "123 ", "123 ", "１２３"]), 5),
+        "0": (2, ["0", "000"], 2),
+        "77": (2, ["077", "77"], 2),
+    }
