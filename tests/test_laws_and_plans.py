@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from loanrisk.functions.scoring import TIERED
@@ -108,3 +110,27 @@ def test_reports_pre_aggregate_before_shuffle(spark):
         first_exchange = plan.rindex("Exchange hashpartitioning")
         assert "partial_count" in plan[first_exchange:] or "HashAggregate" in plan[first_exchange:]
     assert monitoring.redelivered_lines(classified).count() == 3000
+
+
+def test_producer_top_reason_ties_and_empty(spark):
+    # made-up classified lines and manifest for the test
+    classified = spark.createDataFrame(
+        [
+            ("f1", "rejected", "bad_rate"), ("f1", "rejected", "bad_rate"),
+            ("f1", "rejected", "bad_amount"), ("f2", "rejected", "bad_amount"),
+            ("f1", "valid", None), ("f1", "header", None), ("f3", "valid", None),
+        ],
+        "source_file string, line_kind string, reject_reason string",
+    )
+    when = dt.datetime(2024, 1, 2)
+    manifest = spark.createDataFrame(
+        [("f1", "p1", dt.date(2024, 1, 1), when), ("f2", "p1", dt.date(2024, 1, 1), when),
+         ("f3", "p2", dt.date(2024, 1, 1), when), ("f4", "p3", dt.date(2024, 1, 1), when)],
+        "source_file string, producer string, business_date date, arrived_at timestamp",
+    )
+    got = {r.producer: tuple(r)[1:] for r in monitoring.reject_rate_by_producer(classified, manifest).collect()}
+    assert got == {
+        "p1": (5, 4, 0.8, "bad_amount"),
+        "p2": (1, 0, 0.0, None),
+        "p3": (0, 0, 0.0, None),
+    }
