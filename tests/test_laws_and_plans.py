@@ -134,3 +134,20 @@ def test_producer_top_reason_ties_and_empty(spark):
         "p2": (1, 0, 0.0, None),
         "p3": (0, 0, 0.0, None),
     }
+
+
+def test_daily_volume_late_boundary(spark):
+    # made-up valid loans and manifest for the test
+    day = dt.date(2024, 3, 31)
+    valid = spark.createDataFrame(
+        [("f1", 100.0, day - dt.timedelta(days=30)), ("f1", 200.0, day - dt.timedelta(days=31)),
+         ("f1", 300.0, None), ("f1", 400.0, day)],
+        "source_file string, loan_amount double, issue_date date",
+    )
+    when = dt.datetime(2024, 4, 1)
+    manifest = spark.createDataFrame(
+        [("f1", "p", day, when), ("f2", "p", day, when), ("f3", "p", dt.date(2024, 4, 1), when)],
+        "source_file string, producer string, business_date date, arrived_at timestamp",
+    )
+    got = {r.business_date: tuple(r)[1:] for r in monitoring.daily_volume(valid, manifest).collect()}
+    assert got == {day: (2, 4, 1000.0, 1), dt.date(2024, 4, 1): (1, 0, 0.0, 0)}
