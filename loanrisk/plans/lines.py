@@ -16,6 +16,7 @@ from loanrisk.functions.scoring import FLAT, TIERED
 from loanrisk.operators import cleaning, portfolio, reports
 from loanrisk.operators.scoring import score_loans, with_repayment_terms
 from loanrisk.plans.oracle_sql import customers_cte, money_mean_sql, money_sum_sql, scored_cte, with_lines
+from loanrisk.sinks import shared_work_dir
 from loanrisk.sources import read_loan_lines
 
 
@@ -278,8 +279,14 @@ FROM scored"""
 
 
 def largest_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Concentration report: the 20 customers with the largest total borrowing and their share."""
-    return reports.largest_exposures(customer_loans_tiered(spark, tables_dir), 20)
+    """Concentration report: the 20 customers with the largest total borrowing and their share.
+
+    The customer table is materialised once in the shared checkpoint folder,
+    so the ranking and the portfolio total do not parse the lines twice.
+    """
+    shared_work_dir(spark)
+    customers = customer_loans_tiered(spark, tables_dir).checkpoint(eager=True)
+    return reports.largest_exposures(customers, 20)
 
 
 LARGEST_EXPOSURES_SQL = with_lines(
