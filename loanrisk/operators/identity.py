@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from loanrisk.functions.numbers import WHITE_SPACE
+from loanrisk.sinks import shared_work_dir
 
 _ASCII_ONLY = "^[\\x00-\\x7F]*$"
 
@@ -47,10 +48,12 @@ def id_variants(valid: DataFrame) -> DataFrame:
     """Normal ids spelled in two or more raw ways, with the spellings and their loans.
 
     Loans are first counted per raw id (partial aggregation, one row per
-    spelling), so the normalisation and the final grouping see only distinct
-    spellings; the spellings of one borrower are few.
+    spelling) and materialised once in the shared checkpoint folder, so the
+    normalisation and the final grouping see only distinct spellings and the
+    lines are parsed once; the spellings of one borrower are few.
     """
-    per_raw = valid.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_loans"))
+    shared_work_dir(valid.sparkSession)
+    per_raw = valid.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_loans")).checkpoint(eager=True)
     normal = with_normal_ids(per_raw)
     grouped = normal.where(F.col("normal_id") != "").groupBy("normal_id").agg(
         F.count(F.lit(1)).alias("variants"),
