@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanrisk.llm import exact_dedup, packing, token_files, word_pieces
+from loanrisk.llm import exact_dedup, language, main_text, metric_search, packing, quality, token_files, word_pieces
 from loanrisk.llm.storage import new_folder
 
 
@@ -41,3 +42,29 @@ def duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document with the lower-casing word tokenizer; digests of both."""
     return word_pieces.encoding_digests(documents(spark, sf_dir), tokenizer("word_bpe_49k.json"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    docs = documents(spark, sf_dir)
+    return quality.score_quality(docs, quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from the declared languages of those that are not held out."""
+    docs = documents(spark, sf_dir)
+    return language.identify_languages(docs, language.fit_languages(docs))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the largest inner product, in 1/256 steps."""
+    rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet").where("vec_id IS NOT NULL AND embedding IS NOT NULL")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")
+    vectors = rows.where(finite).select("vec_id", steps)
+    return metric_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
