@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.splits import held_out, sample_per_class
@@ -118,22 +118,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500)
     return learn([(r["text"], r["quality"]) for r in rows], odds)
 
 
+def quality_score(spark: SparkSession, model: QualityModel) -> Callable[..., Column]:
+    """A function of a text column that gives the score of each whole text."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts.to_pylist()), pa.float64())
+
+    return score
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Score every whole text: doc_id, held_out, score and predicted (1 if accepted).
 
     Null and empty texts get 0.  Repeated rows each give a row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                part = whole.slice(at, 500)
-                scores = shared.value.scores(part.column(2).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(scores), pa.array((scores >= ACCEPTED).astype(np.int32))],
-                    names=["doc_id", "held_out", "score", "predicted"],
-                )
-
-    rows = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
-    return rows.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
+    score = quality_score(docs.sparkSession, model)
+    scored = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
+
+
+def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The accepted documents with all their columns."""
+    return docs.where(quality_score(docs.sparkSession, model)("text") >= ACCEPTED)

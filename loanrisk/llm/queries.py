@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm import exact_dedup, language, main_text, metric_search, packing, quality, token_files, word_pieces
+from loanrisk.llm import exact_dedup, language, main_text, metric_search, near_dedup, packing, quality, repeats, token_files, word_pieces
 from loanrisk.llm.storage import new_folder
 
 
@@ -68,3 +68,14 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")
     vectors = rows.where(finite).select("vec_id", steps)
     return metric_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which one stays."""
+    return near_dedup.near_duplicates(documents(spark, sf_dir), words=4, percent=80)
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is left without 400-byte strings that occur twice in the corpus."""
+    left = repeats.remove_repeats(documents(spark, sf_dir))
+    return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
