@@ -8,7 +8,8 @@ and drops most false candidates before any full set is compared.
 
 Within a band bucket every node is compared with one leader first, which settles
 most of a large bucket in as many comparisons as it has nodes.  Only nodes that
-are still in different components afterwards are compared with each other.
+are still in different components afterwards are compared with each other, and
+of these only such as have few enough shingles of their own.
 """
 
 from __future__ import annotations
@@ -113,47 +114,56 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - different / F.lit(float(MINIMA)) - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of the pairs (a, b) of nodes those whose full sets are similar enough."""
-    side = lambda name: nodes.select(F.col("node").alias(name), F.struct("n_shingles", "bits").alias(f"of_{name}"))
-    close = pairs.join(side("a"), "a").join(side("b"), "b")
-    fewer, more = (f("of_a.n_shingles", "of_b.n_shingles") for f in (F.least, F.greatest))
-    close = close.where(fewer * 100 >= more * percent)
-    close = close.where(estimated_similarity(F.col("of_a.bits"), F.col("of_b.bits")) >= percent / 100 - MARGIN)
-    close = stored(close.select("a", "b"), "candidates")
-    needed = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
-    needed = nodes.join(needed, "node").select("node", "set_id", F.col("first_id").alias("doc_id"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The sorted shingle hashes of each node, from the text of its first document."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 node, set_id, text = (c.to_pylist() for c in whole.slice(at, 1000).columns)
-                found = [shingle_hashes(t, words).tobytes() for t in text]
+                found = [shingle_hashes(t, words) for t in text]
                 # Where a doc_id is repeated, only the row with this very set counts.
-                own = [hashlib.blake2b(f, digest_size=16).digest() == s for f, s in zip(found, set_id, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node, pa.int64()), pa.array(found, pa.binary())], names=["node", "shingles"]
-                ).filter(pa.array(own))
+                own = [hashlib.blake2b(f.tobytes(), digest_size=16).digest() == s for f, s in zip(found, set_id, strict=True)]
+                sets = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), sets], names=["node", "shingles"]).filter(pa.array(own))
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(nodes, "first_id")
+    found = texts.select("node", "set_id", "text").mapInArrow(read, "node long, shingles array<long>")
+    return stored(found.dropDuplicates(["node"]), "shingle-sets")
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id").select("node", "set_id", "text")
-    full = stored(texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+
+def _similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two nodes may be similar enough, from the sizes of their sets and their packed bits."""
+    fewer, more = (f(a["n_shingles"], b["n_shingles"]) for f in (F.least, F.greatest))
+    close = estimated_similarity(a["bits"], b["bits"]) >= percent / 100 - MARGIN
+    return (fewer * 100 >= more * percent) & close
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs (a, b) of nodes those whose full sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([v.values.to_numpy() for v in (x, y)])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    compared = close.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+    compared = stored(pairs, "candidates").join(full.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     compared = compared.join(full.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     return stored(compared.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
 
 
+def _own_shingles(nodes: DataFrame, full: DataFrame) -> DataFrame:
+    """How many shingles of each node no other of ``nodes`` has; nodes without such are left out."""
+    each = full.join(nodes, "node").select("node", F.explode("shingles").alias("shingle"))
+    found = each.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    return found.groupBy("node").agg(F.count("*").alias("own"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by a shingle similarity of ``percent`` or more.
 
@@ -168,24 +178,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    inside = stored(banded.join(stored(buckets.drop("n"), "buckets"), "bucket"), "in-buckets")
-    led = inside.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = _confirmed(led, nodes, docs, words, percent)
-    roots = components(links)
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    inside = stored(banded.join(stored(shared.drop("n"), "buckets"), "bucket"), "in-buckets")
+    met = nodes.join(inside.select("node").distinct(), "node")
+    full = _full_sets(met.select("node", "set_id", "first_id"), docs, words)
+    inside = stored(inside.join(met.select("node", F.struct("n_shingles", "bits").alias("traits")), "node"), "members")
+
+    leaders = inside.groupBy("bucket").agg(F.min(F.struct("node", "traits")).alias("leader"))
+    led = inside.join(stored(leaders, "leaders"), "bucket")
+    led = led.where((F.col("node") != F.col("leader.node")) & _similar(F.col("traits"), F.col("leader.traits"), percent))
+    links = _confirmed(led.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct(), full, percent)
 
     # What the leaders left apart: pairs from different components of one bucket.
-    rooted = inside.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = rooted.where("node <> leader").join(nodes.select("node", "bits"), "node")
+    rooted = inside.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     rooted = stored(rooted.join(apart.select("bucket"), "bucket"), "apart")
+    rooted = stored(rooted.join(_own_shingles(rooted.select("node").distinct(), full), "node", "left").fillna(0, ["own"]), "apart-own")
     x, y = rooted.alias("x"), rooted.alias("y")
-    similar = estimated_similarity(F.col("x.bits"), F.col("y.bits")) >= percent / 100 - MARGIN
-    across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root")) & similar)
-    across = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    more = _confirmed(across, nodes, docs, words, percent)
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    # Shingles that no other of these nodes has bound how much any two can share.
+    common = F.least(F.col("x.traits.n_shingles") - F.col("x.own"), F.col("y.traits.n_shingles") - F.col("y.own"))
+    either = F.col("x.traits.n_shingles") + F.col("y.traits.n_shingles") - common
+    across = x.join(
+        y,
+        (F.col("x.bucket") == F.col("y.bucket"))
+        & (F.col("x.root") < F.col("y.root"))
+        & (common * 100 >= either * percent)
+        & _similar(F.col("x.traits"), F.col("y.traits"), percent),
+    )
+    more = _confirmed(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), full, percent)
+    roots = components(links.union(more))
 
     rooted = nodes.select("node", "set_id", "first_id").join(roots, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
