@@ -27,7 +27,7 @@ from loanrisk.llm.storage import stored
 
 GRAM_SHARE = 0.32
 BASE = 0x5851F42D4C957F2D
-_FLUSH_BYTES = 8 << 20
+_FLUSH_BYTES = 2 << 20
 _RANGE = "doc_id long, text_hash long, start int, end int"
 
 
