@@ -17,7 +17,7 @@ _PIECES = re.compile(
     rf" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ]+(?![^{_SPACE},.;:!?#%&*$|)])"
     rf"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-_MAX_CACHED = 400_000
+_MAX_CACHED = 1_500_000
 
 
 class ByteTokens:
