@@ -24,7 +24,7 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 # str.split also splits at these four control characters, which are not white space here.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _CHUNKS = regex.compile(r"[^\t-\r \x85\xa0  -     　]+")
-_MAX_CACHED = 250_000
+_MAX_CACHED = 1_000_000
 _NO_RANK = np.int64(1 << 40)
 
 
