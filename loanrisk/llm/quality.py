@@ -102,7 +102,7 @@ def learn(labelled: list[tuple[str, int]], odds: float = 1.0) -> QualityModel:
     return QualityModel(good, bad, *_logistic(ratios, quality, np.where(quality == 1, odds / seen, 1.0)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1000) -> QualityModel:
     """Learn from at most ``rows_per_class`` good and as many bad documents that are not held out.
 
     Labels that are null or neither 0 nor 1 are passed over.  Scores are calibrated
