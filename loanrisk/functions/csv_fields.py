@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Body of a quoted field: any non-quote characters and doubled quotes.
-QUOTED_BODY = '[^"]*(?:""[^"]*)*'
+# Body of a quoted field: any non-quote characters and doubled quotes.  The
+# quantifiers never give back what they took, so that a line with thousands of
+# doubled quotes needs no stack.
+QUOTED_BODY = '[^"]*+(?:""[^"]*+)*+'
 
 # One field followed by its terminating comma (a comma is appended to the
 # line first): a closed quoted field with optional trailing text, an unclosed
 # quoted field running to the end, or a plain field.
-FIELD_PATTERN = f'("{QUOTED_BODY}"(?:[^",][^,]*)?|"{QUOTED_BODY}|[^,]*),'
+FIELD_PATTERN = f'(?s)("{QUOTED_BODY}"(?:[^",][^,]*)?|".*|[^,]*),'
 
 # A closed quoted field: body, closing quote, then text not starting with a quote.
 CLOSED_FIELD_PATTERN = f'(?s)^"({QUOTED_BODY})"((?:[^"].*)?)$'

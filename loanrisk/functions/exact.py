@@ -58,6 +58,15 @@ def exact_sum(value: Column) -> Column:
     return F.sum(value.try_cast(EXACT_MONEY)).cast("double")
 
 
+# Customer totals have no such bound; twelve decimal places leave room for 26 digits before the point.
+EXACT_TOTAL = "decimal(38,12)"
+
+
+def exact_total_sum(total: Column) -> Column:
+    """Like :func:`exact_sum` for values that are sums themselves, of any number of loans."""
+    return F.sum(total.cast(EXACT_TOTAL)).cast("double")
+
+
 def exact_partial_sum(value: Column) -> Column:
     """Like :func:`exact_sum` but left as DECIMAL, for partial sums merged later."""
     return F.sum(value.try_cast(EXACT_MONEY))

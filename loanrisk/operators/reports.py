@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanrisk.functions.exact import exact_sum
+from loanrisk.functions.exact import exact_sum, exact_total_sum
 
 
 def risk_distribution(customers: DataFrame) -> DataFrame:
     """Customers per overall category and the mean of their total borrowing."""
     return customers.groupBy("overall_risk_category").agg(
         F.count(F.lit(1)).alias("count"),
-        F.try_divide(exact_sum(F.col("total_loans")), F.count(F.lit(1))).alias("avg_loan_amount"),
+        F.try_divide(exact_total_sum(F.col("total_loans")), F.count(F.lit(1))).alias("avg_loan_amount"),
     )
 
 
@@ -47,7 +47,7 @@ def largest_exposures(customers: DataFrame, top: int = 20) -> DataFrame:
     rows); the portfolio total is a scalar subquery, so no row is joined to
     every other.
     """
-    principal = customers.agg(exact_sum(F.col("total_loans"))).scalar()
+    principal = customers.agg(exact_total_sum(F.col("total_loans"))).scalar()
     order = [F.desc("total_loans"), F.asc("customer_id")]
     best = customers.orderBy(*order).limit(top)
     return best.select(

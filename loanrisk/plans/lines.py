@@ -15,7 +15,14 @@ from loanrisk.functions.exact import exact_sum, floor_quotient, micro_units, wei
 from loanrisk.functions.scoring import FLAT, TIERED
 from loanrisk.operators import cleaning, portfolio, reports
 from loanrisk.operators.scoring import score_loans, with_repayment_terms
-from loanrisk.plans.oracle_sql import customers_cte, money_mean_sql, money_sum_sql, scored_cte, with_lines
+from loanrisk.plans.oracle_sql import (
+    customers_cte,
+    money_sum_sql,
+    scored_cte,
+    total_mean_sql,
+    total_sum_sql,
+    with_lines,
+)
 from loanrisk.sinks import shared_work_dir
 from loanrisk.sources import read_loan_lines
 
@@ -192,7 +199,7 @@ def risk_distribution_tiered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _DISTRIBUTION_BODY = f"""
-SELECT overall_risk_category, CAST(count(*) AS BIGINT) AS count, {money_mean_sql("total_loans")} AS avg_loan_amount
+SELECT overall_risk_category, CAST(count(*) AS BIGINT) AS count, {total_mean_sql("total_loans")} AS avg_loan_amount
 FROM customers GROUP BY overall_risk_category"""
 
 RISK_DISTRIBUTION_TIERED_SQL = (
@@ -294,6 +301,6 @@ LARGEST_EXPOSURES_SQL = with_lines(
 ) + f"""
 SELECT CAST(row_number() OVER (ORDER BY total_loans DESC, customer_id) AS BIGINT) AS rank,
   customer_id, total_loans,
-  total_loans / (SELECT {money_sum_sql("total_loans")} FROM customers) AS share_of_principal,
+  total_loans / (SELECT {total_sum_sql("total_loans")} FROM customers) AS share_of_principal,
   avg_risk_score, overall_risk_category
 FROM customers ORDER BY total_loans DESC, customer_id LIMIT 20"""

@@ -7,8 +7,14 @@ query with a plain SQL statement of what it returns.
 
 from __future__ import annotations
 
-from loanrisk.functions.csv_fields import CLOSED_FIELD_PATTERN, FIELD_PATTERN
-from loanrisk.functions.numbers import DOUBLE_TEXT, INTEGER_TEXT, ISO_DATE
+
+# The statements' own patterns, in DuckDB's dialect.
+FIELD_PATTERN = '("[^"]*(?:""[^"]*)*"(?:[^",][^,]*)?|"[^"]*(?:""[^"]*)*|[^,]*),'
+CLOSED_FIELD_PATTERN = '(?s)^"([^"]*(?:""[^"]*)*)"((?:[^"].*)?)$'
+_SPACE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*"
+DOUBLE_TEXT = f"^{_SPACE}([+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))){_SPACE}$"
+INTEGER_TEXT = f"^{_SPACE}([+-]?[0-9]+){_SPACE}$"
+ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def sql_literal(s: str) -> str:
@@ -83,8 +89,13 @@ def money_sum_sql(x: str) -> str:
     return f"CAST(sum(CAST({x} AS DECIMAL(31,18))) AS DOUBLE)"
 
 
-def money_mean_sql(x: str) -> str:
-    return f"({money_sum_sql(x)} / count(*))"
+def total_sum_sql(x: str) -> str:
+    """Exact sum of customer totals, which may be larger than any one amount."""
+    return f"CAST(sum(CAST({x} AS DECIMAL(38,12))) AS DOUBLE)"
+
+
+def total_mean_sql(x: str) -> str:
+    return f"({total_sum_sql(x)} / count(*))"
 
 
 def weight_sql(a: str) -> str:

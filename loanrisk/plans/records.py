@@ -18,7 +18,7 @@ from loanrisk.plans.oracle_sql import (
     CLASSIFIED_LINES_CTES,
     RECORDS_CTES,
     customers_cte,
-    money_mean_sql,
+    total_mean_sql,
     money_sum_sql,
     scored_cte,
     with_records,
@@ -74,7 +74,7 @@ def risk_distribution_from_records(spark: SparkSession, tables_dir: str) -> Data
 RISK_DISTRIBUTION_FROM_RECORDS_SQL = with_records(
     scored_cte("scored", "valid_records", "tiered"), customers_cte("customers", "scored")
 ) + f"""
-SELECT overall_risk_category, CAST(count(*) AS BIGINT) AS count, {money_mean_sql("total_loans")} AS avg_loan_amount
+SELECT overall_risk_category, CAST(count(*) AS BIGINT) AS count, {total_mean_sql("total_loans")} AS avg_loan_amount
 FROM customers GROUP BY overall_risk_category"""
 
 
