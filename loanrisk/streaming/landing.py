@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk import schemas
+from loanrisk.functions.exact import EXACT_TOTAL
 from loanrisk.functions.scoring import TIERED, ScoringModel
 from loanrisk.operators import cleaning, portfolio
 from loanrisk.operators.scoring import score_loans
@@ -42,8 +43,8 @@ SNAPSHOT_EVERY = 20
 _NO_SNAPSHOT = -1
 DISTRIBUTION_DIR = "distribution"
 CHECKPOINTS_DIR = "checkpoints"
-# Total borrowing is summed exactly in the report deltas.
-_TOTAL_TYPE = "decimal(38,18)"
+# Files are taken however late they arrive or however old they are; the source's own default is a week.
+MAX_FILE_AGE = "36500d"
 
 
 def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -52,6 +53,7 @@ def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(landing_dir)
         .select(
             F.col("_metadata.file_path").alias("_file"),
@@ -138,15 +140,15 @@ def _distribution_delta(changed: DataFrame, previous: DataFrame) -> DataFrame:
     new = changed.select(
         F.col("overall_risk_category"),
         F.lit(1).cast("bigint").alias("d_count"),
-        F.col("total_loans").cast(_TOTAL_TYPE).alias("d_total"),
+        F.col("total_loans").cast(EXACT_TOTAL).alias("d_total"),
     )
     old = previous.select(
         F.col("overall_risk_category"),
         F.lit(-1).cast("bigint").alias("d_count"),
-        (-F.col("total_loans").cast(_TOTAL_TYPE)).alias("d_total"),
+        (-F.col("total_loans").cast(EXACT_TOTAL)).alias("d_total"),
     )
     return new.unionByName(old).groupBy("overall_risk_category").agg(
-        F.sum("d_count").alias("d_count"), F.sum("d_total").cast(_TOTAL_TYPE).alias("d_total")
+        F.sum("d_count").alias("d_count"), F.sum("d_total").cast(EXACT_TOTAL).alias("d_total")
     )
 
 
