@@ -125,7 +125,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Hash-spread lines over the cluster when the scan has fewer partitions than cores.
+    """Hash-spread lines over the cluster when the scan would leave three quarters of the cores idle.
 
     A landed table stored as one large row group or one unsplittable file
     would otherwise be parsed by a single task; on a large input the scan is
@@ -134,7 +134,7 @@ def spread(lines: DataFrame) -> DataFrame:
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if lines.rdd.getNumPartitions() * 4 > cores:
         return lines
     return lines.repartition(cores, "source_file", "line_no")
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanrisk.sinks import shared_work_dir
+
 # A split table beyond this many rows is joined without a broadcast.
 MAX_BROADCAST_SPLITS = 500_000
 
@@ -42,8 +44,10 @@ def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_rows").over(by_file), F.lit(0)).alias("_before"),
     )
-    n_splits = splits.count()
-    if n_splits <= MAX_BROADCAST_SPLITS:
+    # Counted once: without the checkpoint every later step would read the texts again for it.
+    shared_work_dir(raw.sparkSession)
+    splits = splits.checkpoint(eager=True)
+    if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     numbered = raw.join(splits, ["_file", "_block"]).select(
         F.col("_file"),
