@@ -142,8 +142,12 @@ def stage_run(
 
 
 def commit_run(state_dir: str, staged: StagedRun) -> None:
-    """Record the staged run's files as loaded; this makes the run visible."""
-    staged.new_files.write.mode("overwrite").parquet(f"{state_dir}/{LOADED}/run_id={staged.run_id}")
+    """Record the staged run's files as loaded; this makes the run visible.
+
+    The names go into one file, which appears whole or not at all, so a run
+    stopped midway never counts only some of its files as loaded.
+    """
+    staged.new_files.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/{LOADED}/run_id={staged.run_id}")
 
 
 def run_once(
