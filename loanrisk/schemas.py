@@ -24,6 +24,14 @@ LANDING_FILES = T.StructType(
     ]
 )
 
+LOAN_OUTCOMES = T.StructType(
+    [
+        T.StructField("loan_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("status_date", T.DateType()),
+    ]
+)
+
 LOANS = T.StructType(
     [
         T.StructField("loan_id", T.StringType()),

@@ -14,6 +14,7 @@ from loanrisk import schemas
 LOAN_LINES = "loan_lines"
 LANDING_FILES = "landing_files"
 LOAN_RECORDS = "loan_records"
+LOAN_OUTCOMES = "loan_outcomes"
 RISK_PROFILES = "risk_profiles"
 
 
@@ -36,6 +37,11 @@ def read_loan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LOANS).parquet(table_path(tables_dir, LOAN_RECORDS))
 
 
+def read_loan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How landed loans turned out: ``loan_id, status, status_date``."""
+    return spark.read.schema(schemas.LOAN_OUTCOMES).parquet(table_path(tables_dir, LOAN_OUTCOMES))
+
+
 def read_risk_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk profiles for synthetic loan books."""
     return spark.read.schema(schemas.RISK_PROFILES).parquet(table_path(tables_dir, RISK_PROFILES))

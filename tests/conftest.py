@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("loan_lines", "landing_files", "loan_records", "risk_profiles")
+TABLES = ("loan_lines", "landing_files", "loan_records", "loan_outcomes", "risk_profiles")
 
 
 def data_dir(name: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loanrisk.plans import jobs, lines, quality, records, synthetic
+from loanrisk.plans import book, jobs, lines, quality, records, synthetic
 from tests.conftest import duck, rows_of
 
 CASES = [
@@ -37,6 +37,10 @@ CASES = [
     (lines.largest_exposures, lines.LARGEST_EXPOSURES_SQL),
     (records.record_reject_reason_counts, records.RECORD_REJECT_REASON_COUNTS_SQL),
     (records.combined_customer_exposure, records.COMBINED_CUSTOMER_EXPOSURE_SQL),
+    (book.current_loan_book, book.CURRENT_LOAN_BOOK_SQL),
+    (book.repayment_forecast, book.REPAYMENT_FORECAST_SQL),
+    (book.risk_dashboard, book.RISK_DASHBOARD_SQL),
+    (book.scoring_model_backtest, book.SCORING_MODEL_BACKTEST_SQL),
     (synthetic.generate_synthetic_loans, synthetic.GENERATE_SYNTHETIC_LOANS_SQL),
     (synthetic.assign_customer_profiles, synthetic.ASSIGN_CUSTOMER_PROFILES_SQL),
 ]
