@@ -1,5 +1,8 @@
 """Raw landed text files as ``source_file, line_no, value`` rows.
 
+A line ends at a line feed, with or without one carriage return before it, and
+nowhere else; a byte-order mark that opens a file is no text.
+
 Spark's text source does not number lines.  Within one input split the rows
 keep file order, and ``monotonically_increasing_id`` counts rows within a
 task, so a line's number is its offset inside its split plus the lines of the
@@ -10,7 +13,7 @@ back by broadcast; the lines themselves are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.sinks import shared_work_dir
@@ -25,15 +28,20 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None) ->
     ``source_file`` is the file's path relative to ``root`` when given (so
     landed files keep the names their manifest uses), else the full path.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-        F.col("value"),
+        without_carriage_return(F.col("value")).alias("value"),
     )
     return number_lines(raw, root)
 
 
+def without_carriage_return(value: Column) -> Column:
+    """A line without the one carriage return that may end it."""
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+
+
 def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
     """Number rows of ``_file, _block, _row, value`` (``_row`` increasing within a split)."""
     splits = raw.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))

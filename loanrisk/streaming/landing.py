@@ -1,7 +1,8 @@
 """Keep the customer table, the quarantine and the risk report current as files land.
 
-Landed CSV files are read with the file stream source, oldest modification
-time first, whole files per micro-batch, nothing dropped for lateness.  Two
+Landed files are read with the file stream source, oldest modification time
+first, whole files per micro-batch, nothing dropped for lateness.  They are CSV
+text files, or Parquet files of lines that keep ``source_file`` and ``line_no``.  Two
 queries share the landing folder, each with its own checkpoint:
 
 * **Quarantine.** Each micro-batch numbers its lines (a batch DataFrame
@@ -32,7 +33,7 @@ from loanrisk.functions.exact import EXACT_TOTAL
 from loanrisk.functions.scoring import TIERED, ScoringModel
 from loanrisk.operators import cleaning, portfolio
 from loanrisk.operators.scoring import score_loans
-from loanrisk.sources.text_files import number_lines, relative_path
+from loanrisk.sources.text_files import number_lines, relative_path, without_carriage_return
 
 QUARANTINE_DIR = "quarantine"
 CUSTOMERS_DIR = "customers"
@@ -47,19 +48,25 @@ CHECKPOINTS_DIR = "checkpoints"
 MAX_FILE_AGE = "36500d"
 
 
-def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming lines of the files under ``landing_dir``: ``_file, _block, value``."""
-    return (
-        spark.readStream.format("text")
-        .option("recursiveFileLookup", "true")
+def landed_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1, input_format: str = "text"
+) -> DataFrame:
+    """Streaming lines of the files under ``landing_dir``.
+
+    Text files (``text``) give ``_file, _block, value``; Parquet files of lines
+    (``lines``) give ``source_file, line_no, value``.
+    """
+    files = (
+        spark.readStream.option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", MAX_FILE_AGE)
-        .load(landing_dir)
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("value"),
-        )
+    )
+    if input_format == "lines":
+        return files.schema(schemas.LINES).parquet(landing_dir)
+    return files.option("lineSep", "\n").text(landing_dir).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        without_carriage_return(F.col("value")).alias("value"),
     )
 
 
@@ -74,15 +81,17 @@ def start_quarantine_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     interval: str = "1 minute",
+    input_format: str = "text",
 ) -> StreamingQuery:
     """Append each rejected landed line with its reason, exactly once across restarts."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(batch.withColumn("_row", F.monotonically_increasing_id()), landing_dir)
-        rejects = cleaning.rejected_lines(cleaning.classify_lines(numbered))
+        if input_format == "text":
+            batch = number_lines(batch.withColumn("_row", F.monotonically_increasing_id()), landing_dir)
+        rejects = cleaning.rejected_lines(cleaning.classify_lines(batch))
         rejects.write.mode("overwrite").parquet(f"{state_dir}/{QUARANTINE_DIR}/batch_id={batch_id}")
 
-    stream = landed_text_stream(spark, landing_dir, max_files_per_trigger)
+    stream = landed_stream(spark, landing_dir, max_files_per_trigger, input_format)
     writer = stream.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", f"{state_dir}/{CHECKPOINTS_DIR}/{QUARANTINE_DIR}"
     )
@@ -160,15 +169,21 @@ def start_customer_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     interval: str = "1 minute",
+    input_format: str = "text",
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Keep per-customer summaries and the risk distribution current as files land."""
-    stream = landed_text_stream(spark, landing_dir, max_files_per_trigger)
-    lines = stream.select(
-        relative_path(F.col("_file"), landing_dir).alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        "value",
-    )
+    """Keep per-customer summaries and the risk distribution current as files land.
+
+    The state holds one row per customer.  With very many customers, let the
+    session keep it on disk (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    lines = landed_stream(spark, landing_dir, max_files_per_trigger, input_format)
+    if input_format == "text":
+        lines = lines.select(
+            relative_path(F.col("_file"), landing_dir).alias("source_file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            "value",
+        )
     scored = score_loans(cleaning.valid_lines(cleaning.classify_lines(lines)), model)
     partials = portfolio.customer_partials(scored)
     customers_path = f"{state_dir}/{CUSTOMERS_DIR}"
@@ -211,12 +226,19 @@ def run_landing_streams(
     max_files_per_trigger: int = 1,
     model: ScoringModel = TIERED,
     snapshot_every: int = SNAPSHOT_EVERY,
+    input_format: str = "text",
 ) -> None:
     """Process every file landed so far with both queries, then stop (restartable)."""
     queries = [
-        start_quarantine_stream(spark, landing_dir, state_dir, max_files_per_trigger),
+        start_quarantine_stream(spark, landing_dir, state_dir, max_files_per_trigger, input_format=input_format),
         start_customer_stream(
-            spark, landing_dir, state_dir, model, max_files_per_trigger, snapshot_every=snapshot_every
+            spark,
+            landing_dir,
+            state_dir,
+            model,
+            max_files_per_trigger,
+            snapshot_every=snapshot_every,
+            input_format=input_format,
         ),
     ]
     for query in queries:
