@@ -161,11 +161,14 @@ def duplicate_loan_ids(valid_with_value: DataFrame) -> DataFrame:
 
     Spark plans the two distinct counts with partial aggregation on
     (loan id, text) and (loan id, file) before any shuffle, so even a loan id
-    on a large share of all lines sends few rows per task.
+    on a large share of all lines sends few rows per task.  Texts are told
+    apart by 128 bits of hash; the texts themselves, which can be long, are
+    never shuffled.
     """
+    text = F.struct(F.xxhash64("value"), F.xxhash64(F.lit(1), "value"))
     per_id = valid_with_value.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.count_distinct(text).alias("distinct_values"),
         F.count_distinct("source_file").alias("files"),
     )
     return per_id.where(F.col("copies") >= 2)

@@ -5,6 +5,7 @@ State lives in a folder (on the cluster, under the shared checkpoint folder):
 ``loaded_files/run_id=R``      files loaded by run R; written last, it commits the run
 ``customer_partials/run_id=R`` mergeable per-customer sums after run R
 ``quarantine/run_id=R``        lines rejected by run R
+``history/run_id=R``           customers whose risk category run R set or changed
 
 A run takes manifest entries not loaded by any committed run (in arrival
 order, optionally at most ``max_files``), classifies their lines, appends the
@@ -18,14 +19,16 @@ makes publishing idempotent as well.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk import schemas
+from loanrisk.functions.exact import floor_quotient
 from loanrisk.functions.scoring import TIERED, ScoringModel
 from loanrisk.operators import cleaning, portfolio
 from loanrisk.operators.scoring import score_loans
@@ -36,6 +39,7 @@ from loanrisk.sources import read_landing_files, read_loan_lines
 LOADED = "loaded_files"
 PARTIALS = "customer_partials"
 QUARANTINE = "quarantine"
+HISTORY = "history"
 
 _LOADED_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("run_id", T.LongType())]
@@ -43,6 +47,16 @@ _LOADED_SCHEMA = T.StructType(
 _QUARANTINE_SCHEMA = T.StructType(
     list(schemas.LINES.fields) + [T.StructField("reject_reason", T.StringType()), T.StructField("run_id", T.LongType())]
 )
+_HISTORY_SCHEMA = (
+    T.StructType()
+    .add("load_start", "date")
+    .add("customer_id", "string")
+    .add("previous_category", "string")
+    .add("previous_score", "long")
+    .add("new_category", "string")
+    .add("new_score", "long")
+    .add("run_id", "long")
+)
 
 
 @dataclass(frozen=True)
@@ -51,9 +65,6 @@ class RunResult:
     files: int
 
 
-# A run's file list is broadcast to select its lines up to this many files.
-MAX_BROADCAST_FILES = 1_000_000
-
 # Partition written empty when a state folder is first used, so reads never miss the folder.
 _EMPTY_RUN = -1
 
@@ -65,7 +76,7 @@ def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 def initialise(spark: SparkSession, state_dir: str) -> None:
     """Create the state folders of a new state (idempotent)."""
-    for name, schema in ((LOADED, _LOADED_SCHEMA), (QUARANTINE, _QUARANTINE_SCHEMA)):
+    for name, schema in ((LOADED, _LOADED_SCHEMA), (QUARANTINE, _QUARANTINE_SCHEMA), (HISTORY, _HISTORY_SCHEMA)):
         path = f"{state_dir}/{name}/run_id={_EMPTY_RUN}"
         columns = T.StructType([f for f in schema.fields if f.name != "run_id"])
         spark.createDataFrame([], columns).write.mode("overwrite").parquet(path)
@@ -89,12 +100,54 @@ def customer_partials(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{state_dir}/{PARTIALS}/run_id={last}")
 
 
+def _committed(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """What all committed runs wrote to one of the state's folders."""
+    initialise(spark, state_dir)
+    runs = loaded_files(spark, state_dir).select("run_id").distinct()
+    return _read_partitioned(spark, f"{state_dir}/{name}", schema).join(runs, "run_id", "left_semi").drop("run_id")
+
+
 def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rejected lines of all committed runs."""
-    initialise(spark, state_dir)
-    committed = loaded_files(spark, state_dir).select("run_id").distinct()
-    rejects = _read_partitioned(spark, f"{state_dir}/{QUARANTINE}", _QUARANTINE_SCHEMA)
-    return rejects.join(F.broadcast(committed), "run_id", "left_semi").select(*schemas.REJECT_LINE_COLUMNS)
+    return _committed(spark, state_dir, QUARANTINE, _QUARANTINE_SCHEMA).select(*schemas.REJECT_LINE_COLUMNS)
+
+
+def history(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per committed run, the customers that entered the table or changed their risk category."""
+    return _committed(spark, state_dir, HISTORY, _HISTORY_SCHEMA)
+
+
+def _merged(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Sums of both, and beside them the customer's weight and weighted score in ``previous``."""
+    both = previous.select("customer_id", *portfolio.PARTIAL_SUMS, F.lit(True).alias("_old")).unionByName(
+        batch.select("customer_id", *portfolio.PARTIAL_SUMS, F.lit(False).alias("_old"))
+    )
+    return both.groupBy("customer_id").agg(
+        *[F.sum(c).alias(c) for c in portfolio.PARTIAL_SUMS],
+        *[F.sum(F.when(F.col("_old"), F.col(c))).alias(f"previous_{c}") for c in ("sum_weight", "sum_weighted_score")],
+    )
+
+
+def _category_changes(merged: DataFrame, model: ScoringModel, load_start: Column) -> DataFrame:
+    """Merged customers without an earlier category, or with another one."""
+    before = F.when(
+        F.col("previous_sum_weight").isNotNull(),
+        floor_quotient(F.col("previous_sum_weighted_score"), F.col("previous_sum_weight")),
+    )
+    scores = merged.select(
+        "customer_id",
+        before.alias("previous_score"),
+        floor_quotient(F.col("sum_weighted_score"), F.col("sum_weight")).alias("new_score"),
+    )
+    old, new = F.col("previous_score"), F.col("new_score")
+    return scores.select(
+        load_start.cast("date").alias("load_start"),
+        "customer_id",
+        F.when(old.isNotNull(), model.category(old)).alias("previous_category"),
+        "previous_score",
+        model.category(new).alias("new_category"),
+        "new_score",
+    ).where("previous_category IS DISTINCT FROM new_category")
 
 
 @dataclass(frozen=True)
@@ -112,32 +165,36 @@ def stage_run(
     max_files: int | None = None,
     model: ScoringModel = TIERED,
     initialised: bool = False,
+    load_start: Column | None = None,
 ) -> StagedRun | None:
-    """Write the next run's rejects and merged sums; nothing is visible until :func:`commit_run`."""
+    """Write the next run's rejects, merged sums and history; nothing is visible until :func:`commit_run`.
+
+    ``load_start`` is the day that the history records for the run, by default today.
+    """
     if not initialised:
         initialise(spark, state_dir)
     last = _last_committed_run(spark, state_dir)
     run_id = 0 if last is None else last + 1
     pending = manifest.join(loaded_files(spark, state_dir).select("source_file"), "source_file", "left_anti")
-    pending = pending.orderBy("arrived_at", "source_file")
     if max_files is not None:
-        pending = pending.limit(max_files)
+        pending = pending.orderBy("arrived_at", "source_file").limit(max_files)
     # The file list is fixed before the run writes anything, so later reads cannot change it.
     new_files = pending.select("source_file").checkpoint(eager=True)
     n_files = new_files.count()
     if n_files == 0:
         return None
 
-    files_side = F.broadcast(new_files) if n_files <= MAX_BROADCAST_FILES else new_files
-    new_lines = lines.join(files_side, "source_file", "left_semi")
+    new_lines = lines.join(new_files, "source_file", "left_semi")
     classified = cleaning.classify_lines(new_lines)
     cleaning.rejected_lines(classified).write.mode("overwrite").parquet(
         f"{state_dir}/{QUARANTINE}/run_id={run_id}"
     )
     batch = portfolio.customer_partials(score_loans(cleaning.valid_lines(classified), model))
-    previous = None if last is None else spark.read.parquet(f"{state_dir}/{PARTIALS}/run_id={last}")
-    merged = batch if previous is None else portfolio.merge_partials(previous.unionByName(batch))
-    merged.write.mode("overwrite").parquet(f"{state_dir}/{PARTIALS}/run_id={run_id}")
+    previous = batch.where(F.lit(False)) if last is None else spark.read.parquet(f"{state_dir}/{PARTIALS}/run_id={last}")
+    snapshot = f"{state_dir}/{PARTIALS}/run_id={run_id}"
+    _merged(previous, batch).write.mode("overwrite").parquet(snapshot)
+    changes = _category_changes(spark.read.parquet(snapshot), model, F.current_date() if load_start is None else load_start)
+    changes.write.mode("overwrite").parquet(f"{state_dir}/{HISTORY}/run_id={run_id}")
     return StagedRun(run_id, new_files, n_files)
 
 
@@ -158,9 +215,10 @@ def run_once(
     max_files: int | None = None,
     model: ScoringModel = TIERED,
     initialised: bool = False,
+    load_start: Column | None = None,
 ) -> RunResult:
     """Load the next group of unloaded files; returns the run id and number of files."""
-    staged = stage_run(spark, lines, manifest, state_dir, max_files, model, initialised)
+    staged = stage_run(spark, lines, manifest, state_dir, max_files, model, initialised, load_start)
     if staged is None:
         return RunResult(None, 0)
     commit_run(state_dir, staged)
@@ -203,16 +261,40 @@ def load_new_files(
     return result
 
 
+def lines_by_period(lines: DataFrame, manifest: DataFrame, unit: str, path: str) -> list[tuple[dt.date, DataFrame, DataFrame]]:
+    """Store lines by the calendar period (``month``, ``quarter``) in which their file arrived, in UTC.
+
+    Returns each period's first day, lines and manifest entries, in time order.
+    A load of one period then reads that period's lines only.
+    """
+    days = F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int")
+    dated = manifest.withColumn("period", F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), unit))
+    lines.join(dated.select("source_file", "period"), "source_file").write.partitionBy("period").parquet(path)
+    schema = T.StructType([*schemas.LINES.fields, T.StructField("period", T.DateType())])
+    kept = lines.sparkSession.read.schema(schema).parquet(path)
+    # One row per calendar period, however many files there are.
+    periods = [row.period for row in dated.select("period").distinct().orderBy("period").collect()]
+    return [(p, *(df.where(F.col("period") == F.lit(p)).drop("period") for df in (kept, dated))) for p in periods]
+
+
+def _periods(spark: SparkSession, tables_dir: str, unit: str, root: str) -> list[tuple[dt.date, DataFrame, DataFrame]]:
+    return lines_by_period(read_loan_lines(spark, tables_dir), read_landing_files(spark, tables_dir), unit, f"{root}/lines")
+
+
 def incremental_landing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the landed files in four arrival-ordered runs into a fresh state; return the table."""
-    root = shared_work_dir(spark)
-    state_dir = f"{root}/{NAMESPACE}/incremental-{uuid.uuid4().hex}"
+    """Load the landed files into a fresh state, one run per quarter of arrival; return the table."""
+    location = shared_work_dir(spark)
+    root = f"{location}/{NAMESPACE}/incremental-{uuid.uuid4().hex}"
     table = f"{NAMESPACE}.customer_loans_incremental"
-    lines = read_loan_lines(spark, tables_dir)
-    manifest = read_landing_files(spark, tables_dir)
-    n_files = manifest.count()
-    per_run = max(1, -(-n_files // 4))
-    while load_new_files(spark, lines, manifest, state_dir, table, per_run, location_root=root).files:
-        pass
+    for start, lines, manifest in _periods(spark, tables_dir, "quarter", root):
+        run_once(spark, lines, manifest, f"{root}/state", load_start=F.lit(start))
+    publish(spark, f"{root}/state", table, location_root=location)
     return spark.table(table)
 
+
+def customer_table_history(spark: SparkSession, tables_dir: str, unit: str = "month") -> DataFrame:
+    """Customers that entered the table or changed their risk category, per load of one period's files."""
+    root = f"{shared_work_dir(spark)}/{NAMESPACE}/history-{uuid.uuid4().hex}"
+    for start, lines, manifest in _periods(spark, tables_dir, unit, root):
+        run_once(spark, lines, manifest, f"{root}/state", load_start=F.lit(start))
+    return history(spark, f"{root}/state")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,34 @@ def test_groupings_and_restart(spark, small):
     assert incremental.load_new_files(spark, lines_df, manifest, state, table, None, location_root=root).files == 0
 
 
+def test_history_follows_the_table_after_each_load(spark, small):
+    """Every load's table, computed anew from all files so far, explains the recorded changes."""
+    manifest = read_landing_files(spark, small)
+    scored = lines.scored_lines(spark, small).join(manifest, "source_file").toPandas()
+    scored["load"] = scored["arrived_at"].dt.to_period("Q").dt.start_time.dt.date
+    expected, before = [], {}
+    for load in sorted(scored["load"].unique()):
+        sums = {}
+        for row in scored[scored["load"] <= load].itertuples():
+            weight = int(Decimal(row.loan_amount).quantize(Decimal("0.000001"), ROUND_HALF_UP) * 1_000_000)
+            total, weighted = sums.get(row.customer_id, (0, 0))
+            sums[row.customer_id] = total + weight, weighted + weight * row.credit_risk_score
+        for customer, (total, weighted) in sums.items():
+            score = weighted // total
+            category = "Low Risk" if score >= 750 else "Medium Risk" if score >= 650 else "High Risk"
+            old = before.get(customer, (None, None))
+            if old[0] != category:
+                expected.append((load, customer, *old, category, score))
+            before[customer] = category, score
+    assert len({r[0] for r in expected}) > 1
+    assert rows_of(incremental.customer_table_history(spark, small, "quarter").collect()) == rows_of(expected)
+
+
+def test_query_loads_every_period(spark, small):
+    got = incremental.incremental_landing_load(spark, small).drop("processing_timestamp").collect()
+    assert rows_of(got) == _expected(spark, small)
+
+
 def test_one_run(spark, odd):
     state = tempfile.mkdtemp(prefix="loanrisk-incremental-")
     table = f"loanrisk_test.inc_{uuid.uuid4().hex[:8]}"
