@@ -52,11 +52,6 @@ def customer_partials(scored: DataFrame) -> DataFrame:
     return scored.groupBy("customer_id").agg(*partial_sum_columns())
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Sum several partial rows per customer into one."""
-    return partials.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in PARTIAL_SUMS])
-
-
 def run_timestamp() -> Column:
     """The run time to the second; one value for every row of a query."""
     return F.date_trunc("second", F.current_timestamp())
