@@ -7,6 +7,8 @@ the manifest, so the join sides are as small as the number of files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,55 +107,29 @@ def daily_volume(valid: DataFrame, manifest: DataFrame, late_after_days: int = 3
     )
 
 
-def file_ranks(files: DataFrame) -> DataFrame:
-    """Distinct ``source_file`` values with ``_file_rank``, increasing in text order.
-
-    A global sort followed by ``monotonically_increasing_id`` gives ids that
-    increase across the sorted partitions, so ranks follow the text order
-    without pulling the files into one task.  The result is checkpointed so
-    every later use sees the same ranks.
-    """
-    shared_work_dir(files.sparkSession)
-    ranked = files.select("source_file").distinct().orderBy("source_file")
-    return ranked.withColumn("_file_rank", F.monotonically_increasing_id()).checkpoint(eager=True)
-
-
-# A file dictionary up to this many files is broadcast to the lines.
-MAX_BROADCAST_FILES = 1_000_000
-
-
-def redelivered_lines(classified: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def redelivered_lines(classified: DataFrame) -> DataFrame:
     """Identical non-header, non-blank line texts seen more than once.
 
-    Files are replaced by their rank in text order before aggregating, so
-    every aggregation buffer is numeric and Spark aggregates by hashing
-    (partially before each shuffle) instead of sorting all line texts; the
-    smallest file name is the file with the smallest rank.  ``files`` (any
-    frame with ``source_file`` covering the lines, such as the raw lines)
-    supplies the file names without parsing the lines again.
+    Lines are counted by a 64-bit hash of their text first.  Only lines whose
+    hash occurs twice are grouped by the text itself, so texts delivered once
+    are not shuffled while the repeated hashes are few enough to broadcast.
+    The hashes are written to the shared folder, from where Spark knows their size.
     """
     data = classified.where(~F.col("is_header") & ~F.col("value").rlike(f"^{WHITE_SPACE}*$")).select(
-        "value", "source_file"
-    )
-    ranks = file_ranks(files if files is not None else data)
-    ranks_side = F.broadcast(ranks) if ranks.count() <= MAX_BROADCAST_FILES else ranks
-    per_file = (
-        data.join(ranks_side, "source_file")
-        .groupBy("value", "_file_rank")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        "value", "source_file", F.xxhash64("value").alias("_hash")
     )
+    repeated = data.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash")
+    spark = classified.sparkSession
+    path = f"{shared_work_dir(spark)}/repeated-line-hashes-{uuid.uuid4().hex}"
+    repeated.write.parquet(path)
+    candidates = data.join(spark.read.schema(repeated.schema).parquet(path), "_hash", "left_semi")
+    per_file = candidates.groupBy("value", "source_file").agg(F.count(F.lit(1)).alias("_n"))
     per_value = per_file.groupBy("value").agg(
-        F.sum("_n").alias("copies"),
+        F.sum("_n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("files"),
-        F.min("_file_rank").alias("_file_rank"),
-    )
-    repeated = per_value.where(F.col("copies") >= 2)
-    return repeated.join(ranks_side, "_file_rank").select(
-        "value",
-        F.col("copies").cast("bigint").alias("copies"),
-        "files",
-        F.col("source_file").alias("first_file"),
+        F.min("source_file").alias("first_file"),
     )
+    return per_value.where(F.col("copies") >= 2)
 
 
 def duplicate_loan_ids(valid_with_value: DataFrame) -> DataFrame:

@@ -112,6 +112,15 @@ def test_reports_pre_aggregate_before_shuffle(spark):
     assert monitoring.redelivered_lines(classified).count() == 3000
 
 
+def test_only_repeated_texts_are_shuffled(spark):
+    # One of 3000 made-up lines arrives twice.
+    lines_df = _hot_lines(spark).unionByName(_hot_lines(spark).where("line_no = 5").withColumn("source_file", F.lit("copy.csv")))
+    found = monitoring.redelivered_lines(cleaning.classify_lines(lines_df))
+    assert [tuple(r)[1:] for r in found.collect()] == [(2, 2, "copy.csv")]
+    plan = _plan(found)
+    assert "LeftSemi, BuildRight" in plan[plan.rindex("Exchange hashpartitioning(value") :]
+
+
 def test_producer_top_reason_ties_and_empty(spark):
     # made-up classified lines and manifest for the test
     classified = spark.createDataFrame(
