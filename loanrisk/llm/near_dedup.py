@@ -9,7 +9,7 @@ and drops most false candidates before any full set is compared.
 Within a band bucket every node is compared with one leader first, which settles
 most of a large bucket in as many comparisons as it has nodes.  Only nodes that
 are still in different components afterwards are compared with each other, and
-of these only such as have few enough shingles of their own.
+of these only such as a parity bitmap of their full sets does not tell apart.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ MINIMA = BANDS * ROWS
 WORDS_OF_BITS = MINIMA * LOW_BITS // 64
 # Five standard deviations of the estimate at a similarity of 0.8.
 MARGIN = 0.25
+# Bits of the parity bitmap of a full set, as a power of two.
+PARITY_POWER = 11
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -82,6 +84,12 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bits.view(np.int64), keys.view(np.int64)
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each of 2048 classes of shingles one bit: whether the set has an odd number of them."""
+    odd = np.bincount((shingles >> np.uint64(64 - PARITY_POWER)).astype(np.int64), minlength=1 << PARITY_POWER) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shingled(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -115,7 +123,7 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _full_sets(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The sorted shingle hashes of each node, from the text of its first document."""
+    """The sorted shingle hashes of each node and their parity bitmap, from the text of its first document."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -124,11 +132,13 @@ def _full_sets(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
                 found = [shingle_hashes(t, words) for t in text]
                 # Where a doc_id is repeated, only the row with this very set counts.
                 own = [hashlib.blake2b(f.tobytes(), digest_size=16).digest() == s for f, s in zip(found, set_id, strict=True)]
-                sets = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), sets], names=["node", "shingles"]).filter(pa.array(own))
+                longs = pa.list_(pa.int64())
+                sets, parity = pa.array([f.view(np.int64) for f in found], longs), pa.array(map(parity_bitmap, found), longs)
+                columns = [pa.array(node, pa.int64()), sets, parity]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles", "parity"]).filter(pa.array(own))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(nodes, "first_id")
-    found = texts.select("node", "set_id", "text").mapInArrow(read, "node long, shingles array<long>")
+    found = texts.select("node", "set_id", "text").mapInArrow(read, "node long, shingles array<long>, parity array<long>")
     return stored(found.dropDuplicates(["node"]), "shingle-sets")
 
 
@@ -157,11 +167,14 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return stored(compared.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
 
 
-def _own_shingles(nodes: DataFrame, full: DataFrame) -> DataFrame:
-    """How many shingles of each node no other of ``nodes`` has; nodes without such are left out."""
-    each = full.join(nodes, "node").select("node", F.explode("shingles").alias("shingle"))
-    found = each.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    return found.groupBy("node").agg(F.count("*").alias("own"))
+def _may_link(a: Column, b: Column, sizes: Column, percent: int) -> Column:
+    """Whether parity bitmaps allow a similarity of ``percent``, for sets of ``sizes`` shingles together.
+
+    Shingles in both sets cancel out, so each bit that differs stands for at least
+    one shingle that only one set has: no pair that is similar enough is lost.
+    """
+    different = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range((1 << PARITY_POWER) // 64)), F.lit(0))
+    return different * (100 + percent) <= sizes * (100 - percent)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,17 +206,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rooted = inside.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     rooted = stored(rooted.join(apart.select("bucket"), "bucket"), "apart")
-    rooted = stored(rooted.join(_own_shingles(rooted.select("node").distinct(), full), "node", "left").fillna(0, ["own"]), "apart-own")
+    rooted = stored(rooted.join(full.select("node", "parity"), "node"), "apart-parity")
     x, y = rooted.alias("x"), rooted.alias("y")
-    # Shingles that no other of these nodes has bound how much any two can share.
-    common = F.least(F.col("x.traits.n_shingles") - F.col("x.own"), F.col("y.traits.n_shingles") - F.col("y.own"))
-    either = F.col("x.traits.n_shingles") + F.col("y.traits.n_shingles") - common
+    sizes = F.col("x.traits.n_shingles") + F.col("y.traits.n_shingles")
     across = x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.root") < F.col("y.root"))
-        & (common * 100 >= either * percent)
-        & _similar(F.col("x.traits"), F.col("y.traits"), percent),
+        & _similar(F.col("x.traits"), F.col("y.traits"), percent)
+        & _may_link(F.col("x.parity"), F.col("y.parity"), sizes, percent),
     )
     more = _confirmed(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), full, percent)
     roots = components(links.union(more))
