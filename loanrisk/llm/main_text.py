@@ -4,10 +4,11 @@ Every block of text has a tag path, from the root of the page to the element
 that holds it.  Text length and punctuation are summed per path: an article
 repeats one path with long, punctuated text, while menus repeat theirs with
 short labels.  The ratios are smoothed along the page and fused with the
-unsmoothed ones and with those of the other paths in the same parent, so that a
-headline or a short closing paragraph stays with its article.  Paths above a
-share of the best one are content.  Parts that the page itself marks as menus,
-notices, adverts, forms, reader comments and the like never are.
+unsmoothed ones.  Paths above a share of the best one tell where the content is:
+in the article elements that hold them, if the best one lies in such an element,
+and else in the innermost element around them all.  Everything in there is main
+text, short list items, table cells and headlines too.  Parts that the page itself
+marks as menus, notices, adverts, forms, reader comments and the like never are.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +46,8 @@ _INLINE = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SKIPPED = frozenset("nav footer aside form head button select option menu dialog object audio video canvas".split())
+# Elements that are part of a text and never hold a whole one.
+_PARTS = frozenset("p pre h1 h2 h3 h4 h5 h6 blockquote ul ol li dl dt dd figure figcaption header hgroup".split())
 # What closes an element that the page leaves open: the same kind of element, up to the nearest of these parents.
 _CLOSED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -62,10 +67,18 @@ _SKIPPED_NAMES = re.compile(
 )
 
 
-def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks in page order with their tag paths, without the marked parts."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, tag with names, skipped
+class Block(NamedTuple):
+    """A block of text with its tag path and the places in the page of the elements on it."""
+
+    path: tuple[str, ...]
+    elements: tuple[int, ...]
+    text: str
+
+
+def _blocks(page: str) -> list[Block]:
+    """Text blocks in page order, without the marked parts."""
+    blocks: list[Block] = []
+    stack: list[tuple[str, str, bool, int]] = []  # tag, tag with names, skipped, place
     depth: Counter[str] = Counter()  # open elements by tag
     text: list[str] = []
 
@@ -73,7 +86,7 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined and not (stack and stack[-1][2]):
-                blocks.append((tuple(s[1] for s in stack), joined))
+                blocks.append(Block(tuple(s[1] for s in stack), tuple(s[3] for s in stack), joined))
             text.clear()
 
     def close_from(i: int) -> None:
@@ -126,7 +139,7 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         )
         names = " ".join(v for n in _NAMES.findall(m["attributes"]) if n[0].lower() == "class" for v in n[1:] if v)
         depth[tag] += 1
-        stack.append((tag, f"{tag}.{names}" if names else tag, skipped))
+        stack.append((tag, f"{tag}.{names}" if names else tag, skipped, m.start()))
     if not skipped_inline:
         text.append(page[at:])
     close_block()
@@ -141,32 +154,65 @@ def _marked(attributes: str) -> bool:
     return bool(_SKIPPED_NAMES.search(names) or _HIDDEN.search(attributes))
 
 
-def _content_paths(blocks: list[tuple[tuple[str, ...], str]], threshold: float) -> set[tuple[str, ...]]:
+def _tag(step: str) -> str:
+    return step.split(".")[0]
+
+
+def _article_depth(path: tuple[str, ...]) -> int:
+    """Number of steps down to the outermost article element; 0 outside such elements."""
+    return next((i for i, step in enumerate(path, 1) if _tag(step) == "article"), 0)
+
+
+def _path_ratios(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in blocks:
+    for path, _, text in blocks:
         length[path] += len(text)
         marks[path] += sum(map(text.count, ".,;:!?。，、"))
         nodes[path] += 1
-    paths = list(nodes)
-    ratio = [length[p] / nodes[p] * (1 + marks[p] / nodes[p]) * math.sqrt(nodes[p]) for p in paths]
-    around = [ratio[:1] + ratio, ratio, ratio[1:] + ratio[-1:]]
-    smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(*around)]
-    fused = {p: math.sqrt(r * s) for p, r, s in zip(paths, ratio, smooth, strict=True)}
-    parent = defaultdict(float)
-    for p in paths:
-        parent[p[:-1]] = max(parent[p[:-1]], fused[p])
-    least = threshold * max(fused.values(), default=0)
-    return {p for p in paths if max(fused[p], parent[p[:-1]]) >= least}
+    fused = {}
+    # Text beside an article element gains nothing from what is in it, nor the other way round.
+    for inside in (True, False):
+        paths = [p for p in nodes if bool(_article_depth(p)) == inside]
+        ratio = [length[p] / nodes[p] * (1 + marks[p] / nodes[p]) * math.sqrt(nodes[p]) for p in paths]
+        around = [ratio[:1] + ratio, ratio, ratio[1:] + ratio[-1:]]
+        smooth = [(a + 2 * b + c) / 4 for a, b, c in zip(*around)]
+        fused |= {p: math.sqrt(r * s) for p, r, s in zip(paths, ratio, smooth, strict=True)}
+    return fused
+
+
+def _main_blocks(blocks: list[Block], threshold: float) -> list[Block]:
+    ratios = _path_ratios(blocks)
+    if not ratios:
+        return []
+    depth = {p: _article_depth(p) for p in ratios}
+    best = max(ratios, key=ratios.__getitem__)
+    content = [b for b in blocks if ratios[b.path] >= threshold * ratios[best]]
+    parents = {b.path[:-1] for b in content}
+    articles = {b.elements[depth[b.path] - 1] for b in content if depth[b.path]}
+    around = None
+    if not depth[best]:
+        outside = [b for b in content if not depth[b.path]]
+        around = commonprefix([b.elements for b in outside])
+        while around and _tag(outside[0].path[len(around) - 1]) in _PARTS:
+            around = around[:-1]
+
+    def is_kept(b: Block) -> bool:
+        if depth[b.path] and b.elements[depth[b.path] - 1] in articles:
+            return True
+        if around is not None and b.elements[: len(around)] == around:
+            return True
+        # What stands like the content in an element of the same kind, such as a closing line in a box of its own.
+        return b.path[:-1] in parents and (depth[b.path] > 0 or not depth[best])
+
+    return [b for b in blocks if is_kept(b)]
 
 
 def extract(page: str | None, threshold: float = THRESHOLD) -> str:
     """Main text of a page, one line per block; empty for an empty page or one without text."""
     blocks = _blocks(page or "")
     # An article that the page marks as such holds all of its main text.
-    marked = [b for b in blocks if any(s.split(".")[0] == "article" for s in b[0])]
-    blocks = marked or blocks
-    content = _content_paths(blocks, threshold)
-    return "\n".join(text for path, text in blocks if path in content)
+    marked = [b for b in blocks if _article_depth(b.path)]
+    return "\n".join(b.text for b in _main_blocks(marked or blocks, threshold))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

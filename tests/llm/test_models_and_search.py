@@ -45,6 +45,22 @@ def test_main_text_of_pages():
     assert [main_text.extract(p) for p in (None, "", "<p>", "a < b", "<a " * 9)] == ["", "", "", "a < b", "<a <a <a <a <a <a <a <a <a"]
 
 
+# Made up for the tests.
+STORY = "".join(f"<p>{n} " + "A long sentence of the story, with a comma and an end. " * 7 + "</p>" for n in range(10))
+
+
+def test_short_parts_of_an_article_are_kept():
+    parts = """<header><h1>Headline</h1></header>{}<div class="facts"><ul><li>Fact one<li>Fact two</ul></div>
+    <table><tr><th>Year<td>1999</table><section><h2>End</h2></section>"""
+    for tag in ("article", "main", 'div class="story"'):
+        page = f"<body><div><ul><li>Home<li>News</ul></div><{tag}>{parts.format(STORY)}</{tag.split()[0]}><div>Imprint</div></body>"
+        if tag.startswith("div"):
+            page = page.replace("<header>", "<div>").replace("</header>", "</div>")
+        lines = main_text.extract(page).split("\n")
+        assert [t for t in lines if "sentence" not in t] == ["Headline", "Fact one", "Fact two", "Year", "1999", "End"]
+        assert len(lines) == 16
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (900, 8))
