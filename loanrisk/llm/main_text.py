@@ -7,8 +7,9 @@ short labels.  The ratios are smoothed along the page and fused with the
 unsmoothed ones.  Paths above a share of the best one tell where the content is:
 in the article elements that hold them, if the best one lies in such an element,
 and else in the innermost element around them all.  Everything in there is main
-text, short list items, table cells and headlines too.  Parts that the page itself
-marks as menus, notices, adverts, forms, reader comments and the like never are.
+text, short list items, table cells and headlines too, and so is a headline that
+stands before it.  Parts that the page itself marks as menus, notices, adverts,
+forms, reader comments and the like never are.
 """
 
 from __future__ import annotations
@@ -180,6 +181,18 @@ def _path_ratios(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return fused
 
 
+def _headline(blocks: list[Block], first: int, kept: list[Block]) -> list[Block]:
+    """The headline before the first kept block, with what stands beside it, such as a byline; empty if the text has its own."""
+    for rank in ("h1", "h2"):
+        if any(_tag(step) == rank for b in kept for step in b.path):
+            return []
+        for i in range(first - 1, -1, -1):
+            path, elements, _ = blocks[i]
+            if path and _tag(path[-1]) == rank and not _article_depth(path):
+                return [b for b in blocks[i:first] if b.elements[:-1] == elements[:-1]]
+    return []
+
+
 def _main_blocks(blocks: list[Block], threshold: float) -> list[Block]:
     ratios = _path_ratios(blocks)
     if not ratios:
@@ -204,15 +217,14 @@ def _main_blocks(blocks: list[Block], threshold: float) -> list[Block]:
         # What stands like the content in an element of the same kind, such as a closing line in a box of its own.
         return b.path[:-1] in parents and (depth[b.path] > 0 or not depth[best])
 
-    return [b for b in blocks if is_kept(b)]
+    places = [i for i, b in enumerate(blocks) if is_kept(b)]
+    kept = [blocks[i] for i in places]
+    return _headline(blocks, places[0], kept) + kept
 
 
 def extract(page: str | None, threshold: float = THRESHOLD) -> str:
     """Main text of a page, one line per block; empty for an empty page or one without text."""
-    blocks = _blocks(page or "")
-    # An article that the page marks as such holds all of its main text.
-    marked = [b for b in blocks if _article_depth(b.path)]
-    return "\n".join(b.text for b in _main_blocks(marked or blocks, threshold))
+    return "\n".join(b.text for b in _main_blocks(_blocks(page or ""), threshold))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -47,6 +47,7 @@ def test_main_text_of_pages():
 
 # Made up for the tests.
 STORY = "".join(f"<p>{n} " + "A long sentence of the story, with a comma and an end. " * 7 + "</p>" for n in range(10))
+TEASERS = "".join(f"<article><h3>Other {n}</h3><p>Teaser {n}, in short.</p></article>" for n in range(3))
 
 
 def test_short_parts_of_an_article_are_kept():
@@ -61,6 +62,15 @@ def test_short_parts_of_an_article_are_kept():
         assert len(lines) == 16
 
 
+def test_text_beside_article_elements_is_kept():
+    for tag in ("main", "div"):
+        for page in (f"<{tag}><h1>Headline</h1>{STORY}</{tag}>{TEASERS}", f"{TEASERS}<{tag}><h1>Headline</h1>{STORY}</{tag}>"):
+            lines = main_text.extract(f"<body>{page}</body>").split("\n")
+            assert lines[0] == "Headline" and len(lines) == 11 and "Teaser" not in str(lines)
+    lines = main_text.extract(f"<body><ul><li>Home</ul><h1>Headline</h1><p>By A. Writer</p><article>{STORY}</article></body>").split("\n")
+    assert lines[:2] == ["Headline", "By A. Writer"] and len(lines) == 12
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (900, 8))
