@@ -6,7 +6,7 @@ can be inspected, and repeated without those before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm import exact_dedup, near_dedup, packing, quality, repeats
@@ -22,14 +22,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.good_documents(docs, quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as a struct with a number of its own, as a doc_id can be null or occur twice.
+
+    The numbers are written down, since computing them again may give others.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """One document of each group: the first in the given order, then by doc_id with nulls last."""
+    doc_id = F.col("doc.doc_id")
+    places = rows.select("row", F.struct(*order, doc_id.isNull(), doc_id, "row").alias("place"))
+    first = groups.join(places, "row").groupBy("group").agg(F.min("place").alias("place"))
+    return rows.join(first.select("place.row"), "row", "left_semi").select("doc.*")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return docs.join(exact_dedup.duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = _numbered(docs)
+    groups = exact_dedup.duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return _first_of_each(rows, groups.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")), -F.coalesce(F.length("doc.text"), F.lit(0)))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return docs.join(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = _numbered(docs)
+    groups = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return _first_of_each(rows, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

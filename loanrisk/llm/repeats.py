@@ -289,9 +289,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, most_slices: int = 1000)
         arrays = [pa.array(c, t) for c, t in zip(columns, [pa.binary(), *[pa.int64()] * 3], strict=True)]
         return pa.StructArray.from_arrays(arrays, names=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    rows = docs.select(
-        F.struct("*").alias("doc"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("text_hash", F.xxhash64("text"))
+    # Rows are matched by doc_id and text; a null id would match nothing, and any number does, as equal texts lose the same.
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id")
+    rows = docs.select(F.struct("*").alias("doc"), doc_id, F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     parts = repeated_parts(rows.drop("doc"), length, most_slices)
     bounds = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
     ranges = stored(parts.groupBy("doc_id", "text_hash").agg(F.collect_set(bounds).alias("ranges")), "ranges")

@@ -88,6 +88,15 @@ def test_repeats_are_removed_everywhere(make_docs, most_slices):
         assert got[i]["n_spans"] == sum(j - 1 not in gone for j in gone)
 
 
+@pytest.mark.parametrize("most_slices", [1, 1000])
+def test_repeats_are_removed_from_documents_without_id(make_docs, most_slices):
+    rng = random.Random(3)
+    a, b, c, passage = ("".join(rng.choice("abcdefghijklmnop") for _ in range(60)) for _ in range(4))
+    docs = make_docs([(None, a + passage), (None, passage + b), (4, c + passage)])
+    got = repeats.remove_repeats(docs, 40, most_slices).collect()
+    assert sorted(bytes(r["kept"]).decode() for r in got) == sorted([a, b, c])
+
+
 def test_empty_tables(make_docs):
     none = make_docs([])
     assert exact_dedup.duplicate_groups(none).collect() == []

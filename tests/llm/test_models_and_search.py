@@ -97,6 +97,27 @@ def test_pipeline_keeps_columns_and_packs(spark):
     assert 0 < kept.count() < docs.count()
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_null_ids(spark, make_docs):
+    folder = data_dir("sf0.001")
+    good = spark.read.parquet(f"{folder}/documents.parquet").where("length(text) > 2000").orderBy("doc_id")
+    texts = [r["text"] for r in corpus_pipeline.keep_one_version(spark, corpus_pipeline.keep_good(spark, good, folder), folder).limit(5).collect()]
+    a, b, c, d, e = texts
+    rows = [(1, a), (1, a), (None, b), (None, b), (7, b + " "), (None, c), (None, d), (None, d), (9, e), (8, e), (None, e)]
+    near = [(20, c + " One more."), (9, d + " And more.")]
+    docs = make_docs(rows + near)
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, folder), "test")
+        kept[name] = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
+    once = [(1, a), (7, b + " "), (None, c), (None, d), (8, e)]
+    assert kept["exact copies"] == sorted(once + near, key=str)
+    assert kept["near-duplicates"] == sorted([(1, a), (7, b + " "), near[0], near[1], (8, e)], key=str)
+    assert [i for i, _ in kept["repeated passages"]] == [i for i, _ in kept["near-duplicates"]]
+    assert all(t for _, t in kept["repeated passages"])
+    packed = corpus_pipeline.pack(spark, docs, folder)
+    assert {r["doc_id"] for r in packed.collect()} == {1, 7, 8, 9, 20}
+
+
 def test_named_queries_take_odd_tables(spark):
     folder = data_dir("odd")
     assert queries.page_texts(spark, folder).count() == spark.read.parquet(f"{folder}/pages.parquet").count()
