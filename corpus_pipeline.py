@@ -13,8 +13,8 @@ from loanrisk.llm import exact_dedup, near_dedup, packing, quality, repeats
 from loanrisk.llm.queries import tokenizer
 from loanrisk.llm.storage import stored
 
-# Passages of more than fifty words are longer than this.
-PASSAGE_BYTES = 240
+# Repeated passages of so many words are cut.
+PASSAGE_WORDS = 51
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +53,10 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur in more than one place out of the texts."""
-    left = repeats.remove_repeats(docs, PASSAGE_BYTES)
-    # A cut can leave part of a character at its edge; texts without a cut stay as they are.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("doc.text"))
-    changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("doc.n_chars"))}
+    """Cut passages of more than fifty words that occur in more than one place out of the texts."""
+    left = repeats.remove_repeated_runs(docs, PASSAGE_WORDS)
+    text = F.coalesce("kept", "doc.text")
+    changed = {"text": text, "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept")).otherwise(F.col("doc.n_chars"))}
     return left.select(*[changed.get(c, F.col("doc")[c]).cast(t).alias(c) for c, t in docs.dtypes])
 
 

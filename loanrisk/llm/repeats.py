@@ -10,11 +10,16 @@ hashes: suffixes that agree in their first ``length`` bytes become neighbours.
 Binary search over the same hashes finds how far two neighbours go on agreeing,
 and the bytes themselves are then compared once, so that no hash collision
 removes anything.
+
+Repeated runs of words are found in the same way, in texts spelled with a code of
+fixed length for each word.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,6 +33,12 @@ from loanrisk.llm.storage import stored
 GRAM_SHARE = 0.32
 BASE = 0x5851F42D4C957F2D
 _FLUSH_BYTES = 2 << 20
+# Letters of scripts without spaces between words; each counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+_CODE_BYTES = 8
+_MAX_CACHED = 500_000
 _RANGE = "doc_id long, text_hash long, start int, end int"
 
 
@@ -157,7 +168,7 @@ def repeated_ranges(slices: list[bytes], length: int, base: int = BASE) -> list[
     ]
 
 
-def remove_ranges(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
+def remove_ranges[T: (bytes, str)](data: T, ranges: list[tuple[int, int]]) -> tuple[T, int]:
     """What is left of ``data`` without the ranges, and how many runs were removed."""
     kept, at, runs = [], 0, 0
     last = -1
@@ -168,7 +179,31 @@ def remove_ranges(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, in
             kept.append(data[at:start])
         at = max(at, end)
         last = max(last, end)
-    return b"".join([*kept, data[at:]]), runs
+    return data[:0].join([*kept, data[at:]]), runs
+
+
+class _WordCodes(dict):
+    def __missing__(self, word: str) -> str:
+        digest = hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=_CODE_BYTES * 3 // 4).digest()
+        self[word] = code = base64.b64encode(digest).decode()
+        return code
+
+
+_codes = _WordCodes()
+
+
+def word_codes(text: str) -> str:
+    """The text with each word as a code of eight letters, and nothing between them."""
+    if len(_codes) > _MAX_CACHED:
+        _codes.clear()
+    words = _WORD.findall(text) if not text.isascii() and _HAS_UNSPACED.search(text) else text.split()
+    return "".join(map(_codes.__getitem__, words))
+
+
+def remove_words(text: str, ranges: list[tuple[int, int]]) -> str:
+    """What is left of ``text`` without the words in these ranges of its codes, and the white space after them."""
+    starts = [*(m.start() for m in _WORD.finditer(text)), len(text)]
+    return remove_ranges(text, [(starts[-(-a // _CODE_BYTES)], starts[b // _CODE_BYTES]) for a, b in ranges])[0]
 
 
 def repeated_parts(docs: DataFrame, length: int = 400, most_slices: int = 1000) -> DataFrame:
@@ -269,6 +304,49 @@ def repeated_parts(docs: DataFrame, length: int = 400, most_slices: int = 1000)
     return copied.union(compared).union(each)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents as structs with doc_id, text and text_hash, by which their ranges are matched.
+
+    A null id would match nothing; any number does in its place, as equal texts lose the same.
+    """
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id")
+    rows = docs.select(F.struct("*").alias("doc"), doc_id, F.coalesce("text", F.lit("")).alias("text"))
+    return rows.withColumn("text_hash", F.xxhash64("text"))
+
+
+def _ranges(rows: DataFrame, length: int, most_slices: int) -> DataFrame:
+    """The repeated parts of each text as one list, with start and end packed into one number."""
+    parts = repeated_parts(rows, length, most_slices)
+    bounds = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
+    return stored(parts.groupBy("doc_id", "text_hash").agg(F.collect_set(bounds).alias("ranges")), "ranges")
+
+
+def _unpacked(ranges: list[int] | None) -> list[tuple[int, int]]:
+    return [(r >> 32, r & 0xFFFFFFFF) for r in ranges or []]
+
+
+def remove_repeated_runs(docs: DataFrame, words: int, most_slices: int = 1000) -> DataFrame:
+    """Texts without any run of ``words`` words that also starts elsewhere in the corpus.
+
+    Returns doc (all columns of the document, as one struct) and kept (the text
+    left; null if nothing was removed).  White space between words does not count.
+    """
+
+    @F.arrow_udf("string")
+    def coded(texts: pa.Array) -> pa.Array:
+        return pa.array([word_codes(t.as_py()) for t in texts], pa.string())
+
+    @F.arrow_udf("string")
+    def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        pairs = zip(texts, ranges, strict=True)
+        return pa.array([remove_words(t.as_py(), _unpacked(r.as_py())) if r.is_valid else None for t, r in pairs], pa.string())
+
+    rows = _keyed(docs)
+    codes = rows.select("doc_id", coded("text").alias("text"), "text_hash")
+    joined = rows.join(_ranges(codes, words * _CODE_BYTES, most_slices), ["doc_id", "text_hash"], "left")
+    return joined.select("doc", remove("text", "ranges").alias("kept"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, most_slices: int = 1000) -> DataFrame:
     """Texts without the bytes of any ``length``-byte string that also starts elsewhere in the corpus.
 
@@ -282,18 +360,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, most_slices: int = 1000)
     def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = []
         for text, bounds in zip(texts, ranges, strict=True):
-            data, bounds = text.as_py().encode("utf-8", "replace"), bounds.as_py() or []
-            kept, runs = remove_ranges(data, [(b >> 32, b & 0xFFFFFFFF) for b in bounds])
+            data = text.as_py().encode("utf-8", "replace")
+            kept, runs = remove_ranges(data, _unpacked(bounds.as_py()))
             rows.append((kept, len(data), len(data) - len(kept), runs))
         columns = zip(*rows, strict=True) if rows else ((),) * 4
         arrays = [pa.array(c, t) for c, t in zip(columns, [pa.binary(), *[pa.int64()] * 3], strict=True)]
         return pa.StructArray.from_arrays(arrays, names=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    # Rows are matched by doc_id and text; a null id would match nothing, and any number does, as equal texts lose the same.
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id")
-    rows = docs.select(F.struct("*").alias("doc"), doc_id, F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    parts = repeated_parts(rows.drop("doc"), length, most_slices)
-    bounds = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
-    ranges = stored(parts.groupBy("doc_id", "text_hash").agg(F.collect_set(bounds).alias("ranges")), "ranges")
-    joined = rows.join(ranges, ["doc_id", "text_hash"], "left")
+    rows = _keyed(docs)
+    joined = rows.join(_ranges(rows.drop("doc"), length, most_slices), ["doc_id", "text_hash"], "left")
     return joined.select("doc", remove("text", "ranges").alias("left")).select("doc", "left.*")

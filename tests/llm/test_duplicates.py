@@ -97,6 +97,17 @@ def test_repeats_are_removed_from_documents_without_id(make_docs, most_slices):
     assert sorted(bytes(r["kept"]).decode() for r in got) == sorted([a, b, c])
 
 
+@pytest.mark.parametrize("most_slices", [1, 1000])
+def test_repeated_runs_of_short_words_are_removed(make_docs, most_slices):
+    rng = random.Random(5)
+    fresh = lambda n, letters="abcdefghijklmnopqrstuvwxyz": [rng.choice(letters) for _ in range(n)]
+    long, short, signs = fresh(51), fresh(50), "".join(fresh(60, "日本語中文字典書"))
+    texts = [["é1", *long, "é2"], ["x3", *long], ["x4", *short, "x5"], ["x6", *short, "x7"], [f"x8{signs}x9"], [signs]]
+    docs = make_docs([(None if i == 1 else i, " \n"[i % 2].join(t)) for i, t in enumerate(texts)])
+    got = {r["doc"]["text"]: r["kept"] for r in repeats.remove_repeated_runs(docs, 51, most_slices).collect()}
+    assert [got[r["text"]] for r in docs.collect()] == ["é1 é2", "x3\n", None, None, "x8x9", ""]
+
+
 def test_empty_tables(make_docs):
     none = make_docs([])
     assert exact_dedup.duplicate_groups(none).collect() == []
