@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm import exact_dedup, language, main_text, metric_search, near_dedup, packing, quality, repeats, token_files, word_pieces
+from loanrisk.llm import exact_dedup, language, main_text, metric_search, near_dedup, packing, quality, repeats, token_counts, token_files, word_pieces
 from loanrisk.llm.storage import new_folder
 
 
@@ -79,3 +79,9 @@ def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is left without 400-byte strings that occur twice in the corpus."""
     left = repeats.remove_repeats(documents(spark, sf_dir))
     return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str, most: int = 4096) -> DataFrame:
+    """Tokens of every document, and which have more than a model takes at once."""
+    counts = token_counts.token_counts(documents(spark, sf_dir), tokenizer("piece_bpe_32k.model"), new_folder(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > most)
