@@ -1,13 +1,13 @@
 """A trained credit-risk score to stand in for the hand-set formula.
 
-The landed data carries no repayment outcomes, so the deployed tiered score
-is the teacher: a gradient-boosted regression tree ensemble (Spark ML, fitted
-on the executors) learns the score from the loan's own terms (principal,
-rate, term).  The pipeline is the one a team would re-fit once outcome labels
-exist; only the label column changes.  Loans are split into training and
-held-out sets by a hash of their line key, so the split is reproducible and
-independent of partitioning, and the held-out error measures how well the
-learned score reproduces the formula on unseen loans.
+The deployed tiered score is the teacher: a gradient-boosted regression tree
+ensemble (Spark ML, fitted on the executors) learns the score from the loan's
+own terms (principal, rate, term), to show that a model can take the formula's
+place without moving scores.  What actually defaults is learned by
+``default_risk``.  Loans are split into training and held-out sets by a hash of
+their line key, so the split is reproducible and independent of partitioning,
+and the held-out error measures how well the learned score reproduces the
+formula on unseen loans.
 """
 
 from __future__ import annotations

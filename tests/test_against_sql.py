@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loanrisk.plans import book, jobs, lines, quality, records, synthetic
+from loanrisk.plans import book, jobs, lines, outcomes, quality, records, synthetic
 from tests.conftest import duck, rows_of
 
 CASES = [
@@ -41,6 +41,8 @@ CASES = [
     (book.repayment_forecast, book.REPAYMENT_FORECAST_SQL),
     (book.risk_dashboard, book.RISK_DASHBOARD_SQL),
     (book.scoring_model_backtest, book.SCORING_MODEL_BACKTEST_SQL),
+    (book.debt_at_issue, book.DEBT_AT_ISSUE_SQL),
+    (outcomes.default_vintages, outcomes.DEFAULT_VINTAGES_SQL),
     (synthetic.generate_synthetic_loans, synthetic.GENERATE_SYNTHETIC_LOANS_SQL),
     (synthetic.assign_customer_profiles, synthetic.ASSIGN_CUSTOMER_PROFILES_SQL),
 ]
