@@ -84,7 +84,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     later predicate refers to plain columns.
     """
     keep = ["source_file", "line_no", "value"]
-    split = spread(lines).select(*keep, raw_csv_fields(F.col("value")).alias("_fields"))
+    split = lines.select(*keep, raw_csv_fields(F.col("value")).alias("_fields"))
 
     def field(i: int) -> Column:
         return unquote_field(F.get(F.col("_fields"), i))
@@ -124,21 +124,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Hash-spread lines over the cluster when the scan would leave three quarters of the cores idle.
-
-    A landed table stored as one large row group or one unsplittable file
-    would otherwise be parsed by a single task; on a large input the scan is
-    already wider than the cluster and nothing changes.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() * 4 > cores:
-        return lines
-    return lines.repartition(cores, "source_file", "line_no")
-
-
 def reject_reason(
     amount: Column, rate: Column, term: Column, n_fields: Column | None = None
 ) -> Column:

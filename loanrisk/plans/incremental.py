@@ -2,19 +2,25 @@
 
 State lives in a folder (on the cluster, under the shared checkpoint folder):
 
-``loaded_files/run_id=R``      files loaded by run R; written last, it commits the run
-``customer_partials/run_id=R`` mergeable per-customer sums after run R
-``quarantine/run_id=R``        lines rejected by run R
-``history/run_id=R``           customers whose risk category run R set or changed
+``loaded_files/run_id=R``       files loaded by run R; written last, it commits the run
+``lines/run_id=R``              the run's lines, parsed once: typed loans and rejected texts
+``customer_sums/run_id=R``      mergeable per-customer sums, in hash buckets of customers
+``touched_buckets/run_id=R``    the buckets that run R wrote
+``history/run_id=R``            customers whose risk category run R set or changed
+``published/table=T/run_id=R``  the customer table T shows all runs up to R
 
 A run takes manifest entries not loaded by any committed run (in arrival
-order, optionally at most ``max_files``), classifies their lines, appends the
-rejects, merges the new per-customer sums into the previous snapshot and only
-then records the files as loaded.  A run stopped before its commit leaves
-partitions of run R that nobody reads; the next run reuses R and overwrites
-them, so a file is counted exactly once, whatever the grouping or order of
-runs.  The customer table is then replaced from the latest snapshot, which
-makes publishing idempotent as well.
+order, optionally at most ``max_files``), parses their lines, and merges the
+new sums into the buckets of the customers concerned.  These buckets are
+written anew; all others stay as earlier runs left them, so a bucket's current
+sums are those of the last committed run that touched it.  Only then are the
+files recorded as loaded.  A run stopped before that leaves folders of run R
+that nobody reads; the next run reuses R and overwrites them, so a file is
+counted exactly once, whatever the grouping or order of runs.
+
+The customer table has the same buckets as partitions.  Publishing replaces
+those touched since the table was last published, which can be repeated after
+a stop without harm.
 """
 
 from __future__ import annotations
@@ -30,23 +36,28 @@ from pyspark.sql import types as T
 from loanrisk import schemas
 from loanrisk.functions.exact import floor_quotient
 from loanrisk.functions.scoring import TIERED, ScoringModel
-from loanrisk.operators import cleaning, portfolio
+from loanrisk.operators import portfolio
 from loanrisk.operators.scoring import score_loans
 from loanrisk.plans.jobs import NAMESPACE
-from loanrisk.sinks import replace_table, shared_work_dir
+from loanrisk.plans.staged_lines import STAGED, stage_lines, valid_staged
+from loanrisk.sinks import shared_work_dir, upsert_partitions
 from loanrisk.sources import read_landing_files, read_loan_lines
 
 LOADED = "loaded_files"
-PARTIALS = "customer_partials"
-QUARANTINE = "quarantine"
+LINES = "lines"
+SUMS = "customer_sums"
+TOUCHED = "touched_buckets"
 HISTORY = "history"
+PUBLISHED = "published"
 
-_LOADED_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("run_id", T.LongType())]
-)
-_QUARANTINE_SCHEMA = T.StructType(
-    list(schemas.LINES.fields) + [T.StructField("reject_reason", T.StringType()), T.StructField("run_id", T.LongType())]
-)
+# Customers are dealt to so many buckets; fixed for the life of a state folder.
+BUCKETS = 64
+# Names of new files up to this many are sent to all tasks; beyond it, lines are joined by a shuffle.
+MAX_BROADCAST_FILES = 500_000
+
+_LOADED_SCHEMA = T.StructType().add("source_file", "string").add("run_id", "long")
+_LINES_SCHEMA = T.StructType([*STAGED.fields]).add("run_id", "long")
+_TOUCHED_SCHEMA = T.StructType().add("bucket", "integer").add("run_id", "long")
 _HISTORY_SCHEMA = (
     T.StructType()
     .add("load_start", "date")
@@ -57,6 +68,7 @@ _HISTORY_SCHEMA = (
     .add("new_score", "long")
     .add("run_id", "long")
 )
+_CUSTOMER_TABLE = T.StructType([*schemas.CUSTOMER_LOANS.fields, T.StructField("bucket", T.IntegerType())])
 
 
 @dataclass(frozen=True)
@@ -69,47 +81,59 @@ class RunResult:
 _EMPTY_RUN = -1
 
 
-def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def bucket() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int")
+
+
+def _read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A ``run_id``-partitioned folder of a state made by :func:`initialise`."""
     return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/run_id=*")
 
 
 def initialise(spark: SparkSession, state_dir: str) -> None:
     """Create the state folders of a new state (idempotent)."""
-    for name, schema in ((LOADED, _LOADED_SCHEMA), (QUARANTINE, _QUARANTINE_SCHEMA), (HISTORY, _HISTORY_SCHEMA)):
-        path = f"{state_dir}/{name}/run_id={_EMPTY_RUN}"
-        columns = T.StructType([f for f in schema.fields if f.name != "run_id"])
-        spark.createDataFrame([], columns).write.mode("overwrite").parquet(path)
+    for name, schema in ((LOADED, _LOADED_SCHEMA), (TOUCHED, _TOUCHED_SCHEMA), (HISTORY, _HISTORY_SCHEMA), (LINES, _LINES_SCHEMA)):
+        partitions = {"run_id": _EMPTY_RUN} | ({"line_kind": "rejected"} if name == LINES else {})
+        columns = T.StructType([f for f in schema.fields if f.name not in partitions])
+        path = "/".join([state_dir, name, *[f"{k}={v}" for k, v in partitions.items()]])
+        spark.createDataFrame([], columns).write.mode("ignore").parquet(path)
 
 
 def loaded_files(spark: SparkSession, state_dir: str) -> DataFrame:
     """Files of committed runs: ``source_file, run_id``."""
-    return _read_partitioned(spark, f"{state_dir}/{LOADED}", _LOADED_SCHEMA)
+    return _read_runs(spark, f"{state_dir}/{LOADED}", _LOADED_SCHEMA)
 
 
-def _last_committed_run(spark: SparkSession, state_dir: str) -> int | None:
-    row = loaded_files(spark, state_dir).agg(F.max("run_id").alias("r")).first()
-    return None if row is None or row.r is None or row.r == _EMPTY_RUN else int(row.r)
+def _last_committed_run(spark: SparkSession, state_dir: str) -> int:
+    """The number of the last committed run, -1 before the first."""
+    last = loaded_files(spark, state_dir).agg(F.max("run_id")).first()[0]
+    return _EMPTY_RUN if last is None else int(last)
 
 
-def customer_partials(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The per-customer sums of the latest committed run, or None before the first."""
-    last = _last_committed_run(spark, state_dir)
-    if last is None:
-        return None
-    return spark.read.parquet(f"{state_dir}/{PARTIALS}/run_id={last}")
+def _bucket_runs(spark: SparkSession, state_dir: str, last: int) -> dict[int, int]:
+    """Per bucket, the last committed run that wrote it; runs are committed in order."""
+    touched = _read_runs(spark, f"{state_dir}/{TOUCHED}", _TOUCHED_SCHEMA).where(F.col("run_id") <= last)
+    return {r.bucket: r.run_id for r in touched.groupBy("bucket").agg(F.max("run_id").alias("run_id")).collect()}
+
+
+def _read_sums(spark: SparkSession, state_dir: str, runs: dict[int, int]) -> DataFrame:
+    """Sums of the given buckets, each as the given run left it; files of other buckets are not opened."""
+    root = f"{state_dir}/{SUMS}"
+    paths = [f"{root}/run_id={run}/bucket={b}" for b, run in sorted(runs.items())]
+    return spark.read.option("basePath", root).parquet(*paths).drop("run_id")
 
 
 def _committed(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """What all committed runs wrote to one of the state's folders."""
     initialise(spark, state_dir)
-    runs = loaded_files(spark, state_dir).select("run_id").distinct()
-    return _read_partitioned(spark, f"{state_dir}/{name}", schema).join(runs, "run_id", "left_semi").drop("run_id")
+    last = _last_committed_run(spark, state_dir)
+    return _read_runs(spark, f"{state_dir}/{name}", schema).where(F.col("run_id") <= last).drop("run_id")
 
 
 def quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rejected lines of all committed runs."""
-    return _committed(spark, state_dir, QUARANTINE, _QUARANTINE_SCHEMA).select(*schemas.REJECT_LINE_COLUMNS)
+    lines = _committed(spark, state_dir, LINES, _LINES_SCHEMA)
+    return lines.where("line_kind = 'rejected'").select(*schemas.REJECT_LINE_COLUMNS)
 
 
 def history(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -164,17 +188,15 @@ def stage_run(
     state_dir: str,
     max_files: int | None = None,
     model: ScoringModel = TIERED,
-    initialised: bool = False,
     load_start: Column | None = None,
 ) -> StagedRun | None:
-    """Write the next run's rejects, merged sums and history; nothing is visible until :func:`commit_run`.
+    """Write the next run's lines, sums and history; nothing is visible until :func:`commit_run`.
 
     ``load_start`` is the day that the history records for the run, by default today.
     """
-    if not initialised:
-        initialise(spark, state_dir)
+    initialise(spark, state_dir)
     last = _last_committed_run(spark, state_dir)
-    run_id = 0 if last is None else last + 1
+    run_id = last + 1
     pending = manifest.join(loaded_files(spark, state_dir).select("source_file"), "source_file", "left_anti")
     if max_files is not None:
         pending = pending.orderBy("arrived_at", "source_file").limit(max_files)
@@ -184,17 +206,25 @@ def stage_run(
     if n_files == 0:
         return None
 
-    new_lines = lines.join(new_files, "source_file", "left_semi")
-    classified = cleaning.classify_lines(new_lines)
-    cleaning.rejected_lines(classified).write.mode("overwrite").parquet(
-        f"{state_dir}/{QUARANTINE}/run_id={run_id}"
-    )
-    batch = portfolio.customer_partials(score_loans(cleaning.valid_lines(classified), model))
-    previous = batch.where(F.lit(False)) if last is None else spark.read.parquet(f"{state_dir}/{PARTIALS}/run_id={last}")
-    snapshot = f"{state_dir}/{PARTIALS}/run_id={run_id}"
-    _merged(previous, batch).write.mode("overwrite").parquet(snapshot)
-    changes = _category_changes(spark.read.parquet(snapshot), model, F.current_date() if load_start is None else load_start)
-    changes.write.mode("overwrite").parquet(f"{state_dir}/{HISTORY}/run_id={run_id}")
+    names = F.broadcast(new_files) if n_files <= MAX_BROADCAST_FILES else new_files
+    staging = f"{state_dir}/{LINES}/run_id={run_id}"
+    stage_lines(lines.join(names, "source_file", "left_semi"), staging)
+    batch = portfolio.customer_partials(score_loans(valid_staged(spark, staging), model))
+    touched = valid_staged(spark, staging).select(bucket().alias("bucket")).distinct().coalesce(1)
+    touched.write.mode("overwrite").parquet(f"{state_dir}/{TOUCHED}/run_id={run_id}")
+    written = _bucket_runs(spark, state_dir, run_id)
+    earlier = _bucket_runs(spark, state_dir, last)
+    earlier = {b: run for b, run in earlier.items() if written[b] == run_id}
+    previous = _read_sums(spark, state_dir, earlier) if earlier else batch.where(F.lit(False))
+    merged = _merged(previous, batch).withColumn("bucket", bucket())
+    # One file per bucket, or several for a large one.
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/{SUMS}/run_id={run_id}")
+
+    start = F.current_date() if load_start is None else load_start
+    changes = f"{state_dir}/{HISTORY}/run_id={run_id}"
+    sums = {b: run for b, run in written.items() if run == run_id}
+    merged = _read_sums(spark, state_dir, sums) if sums else _merged(previous, batch)
+    _category_changes(merged, model, start).write.mode("overwrite").parquet(changes)
     return StagedRun(run_id, new_files, n_files)
 
 
@@ -214,34 +244,32 @@ def run_once(
     state_dir: str,
     max_files: int | None = None,
     model: ScoringModel = TIERED,
-    initialised: bool = False,
     load_start: Column | None = None,
 ) -> RunResult:
     """Load the next group of unloaded files; returns the run id and number of files."""
-    staged = stage_run(spark, lines, manifest, state_dir, max_files, model, initialised, load_start)
+    staged = stage_run(spark, lines, manifest, state_dir, max_files, model, load_start)
     if staged is None:
         return RunResult(None, 0)
     commit_run(state_dir, staged)
     return RunResult(staged.run_id, staged.files)
 
 
-def publish(
-    spark: SparkSession,
-    state_dir: str,
-    table: str,
-    model: ScoringModel = TIERED,
-    location_root: str | None = None,
-    initialised: bool = False,
-) -> None:
-    """Replace the customer table with the latest committed snapshot."""
-    if not initialised:
-        initialise(spark, state_dir)
-    partials = customer_partials(spark, state_dir)
-    if partials is None:
-        customers = spark.createDataFrame([], schemas.CUSTOMER_LOANS)
+def publish(spark: SparkSession, state_dir: str, table: str, model: ScoringModel = TIERED, location_root: str | None = None) -> None:
+    """Bring the customer table up to date: replace the buckets that changed since it was last published."""
+    initialise(spark, state_dir)
+    last = _last_committed_run(spark, state_dir)
+    marks = f"{state_dir}/{PUBLISHED}/table={table}"
+    spark.range(0).write.mode("ignore").parquet(f"{marks}/run_id={_EMPTY_RUN}")
+    shown = _read_runs(spark, marks, T.StructType().add("id", "long").add("run_id", "long")).agg(F.max("run_id")).first()[0]
+    runs = _bucket_runs(spark, state_dir, last)
+    changed = {b: run for b, run in runs.items() if shown is None or run > shown}
+    if changed:
+        sums = _read_sums(spark, state_dir, changed)
+        customers = portfolio.finish_summary(sums, model).withColumn("bucket", bucket())
     else:
-        customers = portfolio.finish_summary(partials, model).select(*schemas.CUSTOMER_LOAN_COLUMNS)
-    replace_table(spark, customers, table, schemas.CUSTOMER_LOANS, location_root)
+        customers = spark.createDataFrame([], _CUSTOMER_TABLE)
+    upsert_partitions(spark, customers, table, _CUSTOMER_TABLE, "bucket", location_root)
+    spark.range(1).write.mode("overwrite").parquet(f"{marks}/run_id={last}")
 
 
 def load_new_files(
@@ -253,11 +281,11 @@ def load_new_files(
     max_files: int | None = None,
     model: ScoringModel = TIERED,
     location_root: str | None = None,
+    load_start: Column | None = None,
 ) -> RunResult:
-    """One scheduled run: load pending files (at most ``max_files``) and publish the table."""
-    initialise(spark, state_dir)
-    result = run_once(spark, lines, manifest, state_dir, max_files, model, initialised=True)
-    publish(spark, state_dir, table, model, location_root, initialised=True)
+    """One scheduled run: load pending files (at most ``max_files``) and upsert their customers into the table."""
+    result = run_once(spark, lines, manifest, state_dir, max_files, model, load_start)
+    publish(spark, state_dir, table, model, location_root)
     return result
 
 
@@ -285,11 +313,10 @@ def incremental_landing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed files into a fresh state, one run per quarter of arrival; return the table."""
     location = shared_work_dir(spark)
     root = f"{location}/{NAMESPACE}/incremental-{uuid.uuid4().hex}"
-    table = f"{NAMESPACE}.customer_loans_incremental"
+    table = f"{NAMESPACE}.customer_loans_{uuid.uuid4().hex}"
     for start, lines, manifest in _periods(spark, tables_dir, "quarter", root):
-        run_once(spark, lines, manifest, f"{root}/state", load_start=F.lit(start))
-    publish(spark, f"{root}/state", table, location_root=location)
-    return spark.table(table)
+        load_new_files(spark, lines, manifest, f"{root}/state", table, location_root=location, load_start=F.lit(start))
+    return spark.table(table).select(*schemas.CUSTOMER_LOAN_COLUMNS)
 
 
 def customer_table_history(spark: SparkSession, tables_dir: str, unit: str = "month") -> DataFrame:

@@ -5,8 +5,8 @@ with the tiered model, roll up per customer and replace the customer table,
 with rejected lines quarantined.  ``ingest_scored_loans`` writes the per-loan
 table instead; ``loan_csv_to_json_summaries`` is the local run with the flat
 model and JSON Lines output; ``loan_records_to_customer_table`` runs on the
-typed extract.  Each job reports counts of lines read, headers, valid and
-rejected lines, taken with ``DataFrame.observe`` during the write itself.
+typed extract.  Lines are parsed once; each job reports counts of lines read,
+headers, valid and rejected lines, taken with ``DataFrame.observe`` meanwhile.
 
 Input locations are either a lines table (Parquet with ``source_file,
 line_no, value``) or a folder of raw text files, chosen with ``input_format``.
@@ -15,8 +15,7 @@ line_no, value``) or a folder of raw text files, chosen with ``input_format``.
 from __future__ import annotations
 
 import datetime as dt
-import logging
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +27,9 @@ from loanrisk.operators import cleaning, portfolio, reports
 from loanrisk.operators.scoring import score_loans
 from loanrisk.sinks import replace_table, shared_work_dir
 from loanrisk.plans.lines import RISK_DISTRIBUTION_SORTED_SQL
+from loanrisk.plans.staged_lines import LineCounts, rejected_staged, reported, stage_lines, valid_staged
 from loanrisk.sources import read_text_lines
-from loanrisk.sources.tables import LOAN_LINES, table_path
-
-log = logging.getLogger(__name__)
+from loanrisk.sources.tables import LOAN_LINES, read_lines_table, table_path
 
 NAMESPACE = "loanrisk"
 
@@ -57,18 +55,10 @@ SCORED_LOANS = T.StructType(
 )
 
 
-@dataclass(frozen=True)
-class LineCounts:
-    total_lines: int
-    header_lines: int
-    valid_lines: int
-    rejected_lines: int
-
-
 def read_input_lines(spark: SparkSession, location: str, input_format: str = "lines") -> DataFrame:
     """Landed lines from a lines table (``lines``) or a folder of text files (``text``)."""
     if input_format == "lines":
-        return spark.read.schema(schemas.LINES).parquet(location)
+        return read_lines_table(spark, location)
     if input_format == "text":
         return read_text_lines(spark, location, root=location)
     raise ValueError(f"unknown input format {input_format!r}")
@@ -79,20 +69,22 @@ def _counted(classified: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return classified.observe(observation, *cleaning.line_counts()), observation
 
 
-def _report(observation: Observation) -> LineCounts:
-    got = observation.get
-    counts = LineCounts(**{k: int(got[k]) for k in ("total_lines", "header_lines", "valid_lines", "rejected_lines")})
-    log.info("lines read %d, headers %d, valid %d, rejected %d", *counts.__dict__.values())
-    return counts
-
-
 def _stamp(as_of: dt.datetime | None):
     """``processing_timestamp`` column: ``as_of`` when given (reruns, backfills), else the run time."""
     return None if as_of is None else F.lit(as_of).cast("timestamp")
 
 
-def _quarantine(spark: SparkSession, classified: DataFrame, table: str, root: str | None) -> None:
-    replace_table(spark, cleaning.rejected_lines(classified), table, QUARANTINE, root)
+def _staged(
+    spark: SparkSession, location: str, input_format: str, quarantine_table: str, root: str | None
+) -> tuple[DataFrame, LineCounts]:
+    """Parse the input once: its rejects are in the quarantine table, its valid loans are returned.
+
+    The staging folder stays under the shared work folder and can be deleted when the job is over.
+    """
+    path = f"{shared_work_dir(spark)}/{NAMESPACE}/staged-{uuid.uuid4().hex}"
+    counts = stage_lines(read_input_lines(spark, location, input_format), path)
+    replace_table(spark, rejected_staged(spark, path), quarantine_table, QUARANTINE, root)
+    return valid_staged(spark, path), counts
 
 
 def run_customer_table_job(
@@ -106,14 +98,10 @@ def run_customer_table_job(
     as_of: dt.datetime | None = None,
 ) -> LineCounts:
     """Lines -> validate -> score -> per-customer table (replaced); rejects quarantined."""
-    classified = cleaning.classify_lines(read_input_lines(spark, input_location, input_format))
-    _quarantine(spark, classified, quarantine_table, location_root)
-    counted, observation = _counted(classified, "customer_table_lines")
-    customers = portfolio.customer_summary(
-        score_loans(cleaning.valid_lines(counted), model), model, _stamp(as_of)
-    )
+    valid, counts = _staged(spark, input_location, input_format, quarantine_table, location_root)
+    customers = portfolio.customer_summary(score_loans(valid, model), model, _stamp(as_of))
     replace_table(spark, customers, table, schemas.CUSTOMER_LOANS, location_root)
-    return _report(observation)
+    return counts
 
 
 def run_scored_loans_job(
@@ -126,12 +114,10 @@ def run_scored_loans_job(
     location_root: str | None = None,
 ) -> LineCounts:
     """Lines -> validate -> per-loan scored table (replaced); rejects quarantined."""
-    classified = cleaning.classify_lines(read_input_lines(spark, input_location, input_format))
-    _quarantine(spark, classified, quarantine_table, location_root)
-    counted, observation = _counted(classified, "scored_loans_lines")
-    scored = score_loans(cleaning.valid_lines(counted), model).select(*schemas.SCORED_LINE_COLUMNS)
+    valid, counts = _staged(spark, input_location, input_format, quarantine_table, location_root)
+    scored = score_loans(valid, model).select(*schemas.SCORED_LINE_COLUMNS)
     replace_table(spark, scored, loans_table, SCORED_LOANS, location_root)
-    return _report(observation)
+    return counts
 
 
 JSON_SUMMARY = T.StructType(
@@ -160,7 +146,7 @@ def run_json_summaries_job(
     )
     out = customers.withColumn("processing_timestamp", utc_text)
     out.write.mode("overwrite").json(output_dir)
-    return _report(observation)
+    return reported(observation)
 
 
 def read_json_summaries(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from loanrisk.schemas import ddl
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a private one only for local runs where it is unset."""
@@ -62,6 +64,23 @@ def ensure_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING {fmt}{location}")
 
 
+def upsert_partitions(
+    spark: SparkSession, df: DataFrame, table: str, schema: T.StructType, partition: str, location_root: str | None = None
+) -> None:
+    """Create ``table`` partitioned by ``partition`` if absent, then replace only the partitions that ``df`` has rows in."""
+    ensure_namespace(spark, table, location_root)
+    location = f" LOCATION '{table_location(table, location_root)}'" if location_root else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet PARTITIONED BY (`{partition}`){location}")
+    rows = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    mode = spark.conf.get(_OVERWRITE_MODE)
+    # An option of the writer does not reach tables of the catalog.
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, mode)
+
+
 def replace_table(
     spark: SparkSession,
     df: DataFrame,

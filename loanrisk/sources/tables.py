@@ -22,9 +22,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_loan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """Landed CSV lines: ``source_file, line_no, value``."""
-    return spark.read.schema(schemas.LINES).parquet(table_path(tables_dir, LOAN_LINES))
+    return spread(spark.read.schema(schemas.LINES).parquet(path))
+
+
+def read_loan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lines of a folder of tables."""
+    return read_lines_table(spark, table_path(tables_dir, LOAN_LINES))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Hash-spread lines over the cluster when the scan would leave three quarters of the cores idle.
+
+    A landed table stored as one large row group or one unsplittable file
+    would otherwise be parsed by a single task; on a large input the scan is
+    already wider than the cluster and nothing changes.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() * 4 > cores:
+        return lines
+    return lines.repartition(cores, "source_file", "line_no")
 
 
 def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:

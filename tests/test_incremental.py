@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def test_groupings_and_restart(spark, small):
     assert incremental.stage_run(spark, lines_df, manifest, state, 1) is not None
     while incremental.load_new_files(spark, lines_df, manifest, state, table, 1, location_root=root).files:
         pass
-    got = rows_of(spark.table(table).drop("processing_timestamp").collect())
+    got = rows_of(spark.table(table).drop("processing_timestamp", "bucket").collect())
     assert got == _expected(spark, small)
     assert rows_of(incremental.quarantine(spark, state).collect()) == rows_of(
         lines.reject_loan_lines(spark, small).collect()
@@ -76,4 +78,37 @@ def test_one_run(spark, odd):
         spark, read_loan_lines(spark, odd), read_landing_files(spark, odd), state, table,
         location_root=tempfile.mkdtemp(prefix="loanrisk-tables-"),
     )
-    assert rows_of(spark.table(table).drop("processing_timestamp").collect()) == _expected(spark, odd)
+    assert rows_of(spark.table(table).drop("processing_timestamp", "bucket").collect()) == _expected(spark, odd)
+
+
+def _files(folder):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
+def test_a_load_rewrites_only_the_buckets_of_its_customers(spark, tmp_path):
+    # Made-up landed lines: a first file with many customers, a second one with a single loan.
+    many = [("a.csv", i, f"{i},{i},1000,5,12,2024-01-01") for i in range(1, 400)]
+    more = [("b.csv", 1, "900,17,500,5,12,2024-01-02"), ("b.csv", 2, "901,new,500,5,12,2024-01-02"), ("b.csv", 3, "broken")]
+    landed = spark.createDataFrame(many + more, "source_file string, line_no long, value string")
+    when = dt.datetime(2024, 1, 2)
+    manifest = spark.createDataFrame(
+        [("a.csv", when), ("b.csv", when + dt.timedelta(days=1))], "source_file string, arrived_at timestamp"
+    )
+    state, root, table = str(tmp_path / "state"), str(tmp_path / "tables"), f"loanrisk_test.upsert_{uuid.uuid4().hex[:8]}"
+    incremental.load_new_files(spark, landed, manifest, state, table, 1, location_root=root)
+    before = _files(root)
+    assert len(before) > 50
+
+    # The second load stops after its commit, before the table is brought up to date.
+    incremental.run_once(spark, landed, manifest, state, 1)
+    assert _files(root) == before
+    incremental.publish(spark, state, table, location_root=root)
+    after = _files(root)
+    touched = {p.parent.name for p in after.keys() ^ before.keys()}
+    assert 1 <= len(touched) <= 2
+    assert all(after[p] == before[p] for p in before if p.parent.name not in touched)
+    loans = {r.customer_id: r.total_loans for r in spark.read.parquet(f"{root}/loanrisk_test.db/{table.split('.')[1]}").collect()}
+    assert len(loans) == 400 and (loans["17"], loans["new"], loans["18"]) == (1500.0, 500.0, 1000.0)
+
+    incremental.publish(spark, state, table, location_root=root)
+    assert _files(root) == after

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from loanrisk.functions.scoring import TIERED
 from loanrisk.operators import cleaning, monitoring, portfolio
 from loanrisk.operators.scoring import score_loans
-from loanrisk.plans import lines, quality
-from loanrisk.sources import read_loan_lines
+from loanrisk.plans import jobs, lines, quality, staged_lines
+from loanrisk.sources import read_landing_files, read_loan_lines
 from tests.conftest import rows_of
 
 
@@ -72,6 +72,31 @@ def test_customer_job_plan(spark, small):
     assert plan.count("Exchange") <= 2
 
 
+def test_jobs_parse_each_line_once(spark, small, monkeypatch, tmp_path):
+    parsed = []
+    parse = cleaning.parse_lines
+    monkeypatch.setattr(cleaning, "parse_lines", lambda df: parsed.append(df) or parse(df))
+    jobs.loan_csv_to_customer_table(spark, small)
+    assert len(parsed) == 1
+    staged_lines.stage_lines(parsed[0], str(tmp_path / "staged"))
+    for df, kind in ((staged_lines.valid_staged(spark, str(tmp_path / "staged")), "valid"), (staged_lines.rejected_staged(spark, str(tmp_path / "staged")), "rejected")):
+        plan = _plan(df)
+        # Only typed columns of one kind are read back.
+        assert "Generate" not in plan and "line_kind" in plan[plan.index("PartitionFilters") :] and kind in plan
+
+
+def test_building_a_query_starts_no_job(spark, small):
+    spark.sparkContext.setJobGroup("building", "queries are built, not run")
+    try:
+        files = read_landing_files(spark, small).select("source_file").distinct()
+        some = read_loan_lines(spark, small).join(files.hint("merge"), "source_file", "left_semi")
+        cleaning.classify_lines(some)
+        lines.customer_loans_tiered(spark, small)
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_scan_prunes_columns(spark, small):
     df = lines.portfolio_totals(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
