@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.splits import held_out, sample_per_class
 
-SYMBOLS = 64
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
 _STEP = 1 << 20
@@ -29,9 +28,14 @@ _STEP = 1 << 20
 
 @dataclass
 class LanguageModel:
-    """symbol: of each byte; node: of each three-symbol context; bits: per node, next symbol and language."""
+    """symbol: of each byte; node: of each three-symbol context; bits: per language, node and next symbol.
+
+    Every byte of the sample has its own symbol, but for capital letters, which
+    have that of the small ones; one more symbol stands for all other bytes.
+    """
 
     languages: list[str]
+    symbols: int
     symbol: np.ndarray
     node: np.ndarray
     bits: np.ndarray
@@ -49,8 +53,8 @@ class LanguageModel:
         total = np.zeros((len(texts), len(self.languages)))
         for at in range(3, len(flat), _STEP):
             end = min(at + _STEP, len(flat))
-            context = (flat[at - 3 : end - 3] * SYMBOLS + flat[at - 2 : end - 2]) * SYMBOLS + flat[at - 1 : end - 1]
-            rows = (self.node[context] * SYMBOLS + flat[at:end])[counts[at:end]]
+            context = (flat[at - 3 : end - 3] * self.symbols + flat[at - 2 : end - 2]) * self.symbols + flat[at - 1 : end - 1]
+            rows = (self.node[context] * self.symbols + flat[at:end])[counts[at:end]]
             owners = owner[at:end][counts[at:end]]
             for k in range(len(self.languages)):
                 total[:, k] += np.bincount(owners, self.bits[k][rows], len(texts))
@@ -83,34 +87,47 @@ def learn(texts: dict[str, list[str]], least: int = 10) -> LanguageModel:
     data = [np.frombuffer(b"   ".join([b"", *(t.encode("utf-8", "replace") for t in texts[k])]), np.uint8) for k in languages]
     lower = np.arange(256)
     lower[65:91] += 32
-    common = np.bincount(lower[np.concatenate([*data, np.zeros(0, np.uint8)])], minlength=256)
-    kept = [b for b in np.argsort(-common, kind="stable")[: SYMBOLS - 1] if common[b]]
-    symbol = np.full(256, SYMBOLS - 1, np.uint8)
-    symbol[kept] = np.arange(len(kept))
+    occurs = np.unique(lower[np.concatenate([*data, np.zeros(0, np.uint8)])])
+    size = len(occurs) + 1
+    symbol = np.full(256, size - 1, np.uint8)
+    symbol[occurs] = np.arange(size - 1)
     symbol = symbol[lower]
 
     counted = []
     for flat in data:
         s = symbol[flat].astype(np.int64)
-        grams = ((s[:-3] * SYMBOLS + s[1:-2]) * SYMBOLS + s[2:-1]) * SYMBOLS + s[3:]
+        grams = ((s[:-3] * size + s[1:-2]) * size + s[2:-1]) * size + s[3:]
         counted.append(np.unique(grams, return_counts=True))
-    long = [np.bincount(g // SYMBOLS, n, SYMBOLS**3) >= least for g, n in counted]
-    contexts = np.flatnonzero(np.any(long, axis=0)) if long else np.zeros(0, np.int64)
-    # Nodes: every two-byte context, then the three-byte contexts that are common enough.
-    node = np.arange(SYMBOLS**3) % SYMBOLS**2
-    node[contexts] = SYMBOLS**2 + np.arange(len(contexts))
+
+    def contexts(order: int, at_least: int) -> np.ndarray:
+        """Contexts of so many bytes that occur often enough in some language."""
+        often = np.zeros(size**order, bool)
+        for g, n in counted:
+            often |= np.bincount(g // size % size**order, n, size**order) >= at_least
+        return np.flatnonzero(often)
+
+    # Nodes: all contexts of one byte, those of two that occur, those of three that are common enough.
+    pairs, triples = contexts(2, 1), contexts(3, least)
+    node = np.arange(size**3, dtype=np.int32) % size
+    node.reshape(size, size**2)[:, pairs] = size + np.arange(len(pairs))
+    pair_rows = node[triples]
+    node[triples] = size + len(pairs) + np.arange(len(triples))
     tables = []
     for g, n in counted:
-        by_order = [np.bincount(g % SYMBOLS**k, n, SYMBOLS**k).reshape(-1, SYMBOLS) for k in (1, 2, 3)]
-        shorter = np.full((1, SYMBOLS), 1 / SYMBOLS)
-        for counts in by_order:
-            shorter = _frozen(counts, np.tile(shorter, (len(counts) // len(shorter), 1)))
-        inside = np.isin(g // SYMBOLS, contexts)
-        rows = np.searchsorted(contexts, g[inside] // SYMBOLS) * SYMBOLS + g[inside] % SYMBOLS
-        top = np.bincount(rows, n[inside], len(contexts) * SYMBOLS).reshape(-1, SYMBOLS)
-        both = np.concatenate([shorter, _frozen(top, shorter[contexts % SYMBOLS**2])])
+
+        def after(chosen: np.ndarray, order: int, g: np.ndarray = g, n: np.ndarray = n) -> np.ndarray:
+            """How often each symbol follows each of the chosen contexts."""
+            context = g // size % size**order
+            row = np.searchsorted(chosen, context)
+            known = (row < len(chosen)) & (chosen[np.minimum(row, len(chosen) - 1)] == context) if len(chosen) else np.zeros(len(g), bool)
+            return np.bincount(row[known] * size + g[known] % size, n[known], len(chosen) * size).reshape(-1, size)
+
+        none = _frozen(np.bincount(g % size, n, size).reshape(1, size), np.full((1, size), 1 / size))
+        one = _frozen(after(np.arange(size), 1), np.repeat(none, size, axis=0))
+        both = np.concatenate([one, _frozen(after(pairs, 2), one[pairs % size])])
+        both = np.concatenate([both, _frozen(after(triples, 3), both[pair_rows])])
         tables.append(-np.log2(both).astype(np.float32).ravel())
-    return LanguageModel(languages, symbol, node.astype(np.int32), np.array(tables))
+    return LanguageModel(languages, size, symbol, node, np.array(tables))
 
 
 def fit_languages(docs: DataFrame, rows_per_language: int = 400) -> LanguageModel:

@@ -9,7 +9,8 @@ in the article elements that hold them, if the best one lies in such an element,
 and else in the innermost element around them all.  Everything in there is main
 text, short list items, table cells and headlines too, and so is a headline that
 stands before it.  Parts that the page itself marks as menus, notices, adverts,
-forms, reader comments and the like never are.
+forms, reader comments and the like never are.  Where a name only hints at such
+a part, as "social-policy" does, the ratios of its paths decide.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.1
 
 # Elements whose content is not markup; it ends at their own end tag.
-_RAW = "script|style|noscript|template|textarea|iframe|svg|math|title|xmp|noembed|noframes"
+_RAW = "script|style|noscript|template|textarea|iframe|svg|title|annotation|xmp|noembed|noframes"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<raw>{_RAW})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -37,14 +38,16 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 # Elements that only mark words within a block; their text belongs to the block around them.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr output q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mrow ms mspace msqrt mroot mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SKIPPED = frozenset("nav footer aside form head button select option menu dialog object audio video canvas".split())
 # Elements that are part of a text and never hold a whole one.
@@ -58,28 +61,35 @@ _CLOSED_BY = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-# Words in class, id and role names of parts that are not the article.
-_SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsored|promos?|banners?|sidebars?|comments?|disqus|replies|responses"
-    r"|cookies?|consent|notices?|alerts?|menus?|nav|navbar|navigation|breadcrumbs?|footer|masthead|topbar|toolbar"
-    r"|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|popup|modal|overlay|search|widgets?"
-    r"|pagination|pager|complementary|contentinfo|dialog)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Words in class, id and role names of parts that are not the article,
+_SKIPPED_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements sponsored promo promos banner banners sidebar sidebars comment comments "
+    "disqus reply replies response responses cookie cookies consent notice notices alert alerts menu menus nav navbar navigation "
+    "breadcrumb breadcrumbs footer masthead topbar toolbar related recommended share sharing social newsletter subscribe signup "
+    "login popup modal overlay search widget widgets pagination pager complementary contentinfo dialog".split()
 )
+# and words that such names add to them without meaning anything else.
+_PLAIN_WORDS = frozenset(
+    "area article articles author bar block body bottom box button buttons col column container content desktop fixed form global "
+    "group head header inner item items left link links list main mobile more outer page panel post posts primary right row "
+    "secondary section site sticky stories story text thread title top wrap wrapper".split()
+)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """A block of text with its tag path and the places in the page of the elements on it."""
+    """A block of text with its tag path, the places in the page of the elements on it, and of those with a doubtful name."""
 
     path: tuple[str, ...]
     elements: tuple[int, ...]
     text: str
+    doubtful: tuple[int, ...] = ()
 
 
 def _blocks(page: str) -> list[Block]:
     """Text blocks in page order, without the marked parts."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool, int]] = []  # tag, tag with names, skipped, place
+    stack: list[tuple[str, str, bool, int, bool]] = []  # tag, tag with names, skipped, place, doubtful
     depth: Counter[str] = Counter()  # open elements by tag
     text: list[str] = []
 
@@ -87,7 +97,8 @@ def _blocks(page: str) -> list[Block]:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined and not (stack and stack[-1][2]):
-                blocks.append(Block(tuple(s[1] for s in stack), tuple(s[3] for s in stack), joined))
+                places = tuple(s[3] for s in stack)
+                blocks.append(Block(tuple(s[1] for s in stack), places, joined, tuple(s[3] for s in stack if s[4])))
             text.clear()
 
     def close_from(i: int) -> None:
@@ -118,7 +129,7 @@ def _blocks(page: str) -> list[Block]:
             elif m["end"]:
                 if skipped_inline and skipped_inline[-1] == tag:
                     skipped_inline.pop()
-            elif tag not in _EMPTY and (skipped_inline and skipped_inline[-1] == tag or _marked(m["attributes"])):
+            elif tag not in _EMPTY and (skipped_inline and skipped_inline[-1] == tag or _marked(_attributes(m), ("class", "role"))):
                 skipped_inline.append(tag)
             continue
         skipped_inline.clear()
@@ -132,27 +143,41 @@ def _blocks(page: str) -> list[Block]:
             close_open(*_CLOSED_BY[tag])
         if tag in _EMPTY:
             continue
-        skipped = (
-            bool(stack and stack[-1][2])
-            or tag in _SKIPPED
-            or (tag == "header" and not depth["article"] + depth["main"])
-            or (tag not in {"html", "body", "article", "main"} and _marked(m["attributes"]))
-        )
-        names = " ".join(v for n in _NAMES.findall(m["attributes"]) if n[0].lower() == "class" for v in n[1:] if v)
+        attributes = _attributes(m)
+        whole = tag in {"html", "body", "article", "main"}
+        marked = None if whole else _marked(attributes, ("class", "role") if tag in _HEADINGS else ("class", "role", "id"))
+        skipped = bool(stack and stack[-1][2]) or tag in _SKIPPED or (tag == "header" and not depth["article"] + depth["main"]) or bool(marked)
+        names = attributes.get("class", "")
         depth[tag] += 1
-        stack.append((tag, f"{tag}.{names}" if names else tag, skipped, m.start()))
+        stack.append((tag, f"{tag}.{names}" if names else tag, skipped, m.start(), marked is None and not whole))
     if not skipped_inline:
         text.append(page[at:])
     close_block()
     return blocks
 
 
-def _marked(attributes: str) -> bool:
-    """Whether an element is hidden or named as something other than the article."""
-    if not attributes.strip():
+def _attributes(element: re.Match[str]) -> dict[str, str]:
+    """Attributes of an element by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(element["attributes"]):
+        found.setdefault(name.lower(), next(filter(None, values), ""))
+    return found
+
+
+def _marked(attributes: dict[str, str], names: tuple[str, ...]) -> bool | None:
+    """Whether an element is hidden or named as something other than the article; None if a name only hints at it."""
+    if not attributes:
         return False
-    names = " ".join(v for n in _NAMES.findall(attributes) for v in n[1:] if v)
-    return bool(_SKIPPED_NAMES.search(names) or _HIDDEN.search(attributes))
+    if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or _NOT_SHOWN.search(attributes.get("style", "")):
+        return True
+    hint = False
+    for name in " ".join(attributes.get(n, "") for n in names).split():
+        words = {w.lower() for w in _WORDS.findall(name)}
+        if words & _SKIPPED_WORDS:
+            if words <= _SKIPPED_WORDS | _PLAIN_WORDS:
+                return True
+            hint = True
+    return None if hint else False
 
 
 def _tag(step: str) -> str:
@@ -166,7 +191,7 @@ def _article_depth(path: tuple[str, ...]) -> int:
 
 def _path_ratios(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, _, text in blocks:
+    for path, _, text, _ in blocks:
         length[path] += len(text)
         marks[path] += sum(map(text.count, ".,;:!?。，、"))
         nodes[path] += 1
@@ -187,7 +212,7 @@ def _headline(blocks: list[Block], first: int, kept: list[Block]) -> list[Block]
         if any(_tag(step) == rank for b in kept for step in b.path):
             return []
         for i in range(first - 1, -1, -1):
-            path, elements, _ = blocks[i]
+            path, elements, *_ = blocks[i]
             if path and _tag(path[-1]) == rank and not _article_depth(path):
                 return [b for b in blocks[i:first] if b.elements[:-1] == elements[:-1]]
     return []
@@ -197,8 +222,14 @@ def _main_blocks(blocks: list[Block], threshold: float) -> list[Block]:
     ratios = _path_ratios(blocks)
     if not ratios:
         return []
-    depth = {p: _article_depth(p) for p in ratios}
     best = max(ratios, key=ratios.__getitem__)
+    # An element with a doubtful name stays if it holds text like the article's.
+    weight: dict[int, float] = defaultdict(float)
+    for b in blocks:
+        for place in b.doubtful:
+            weight[place] = max(weight[place], ratios[b.path])
+    blocks = [b for b in blocks if all(weight[place] >= threshold * ratios[best] for place in b.doubtful)]
+    depth = {p: _article_depth(p) for p in ratios}
     content = [b for b in blocks if ratios[b.path] >= threshold * ratios[best]]
     parents = {b.path[:-1] for b in content}
     articles = {b.elements[depth[b.path] - 1] for b in content if depth[b.path]}

@@ -20,10 +20,42 @@ def test_languages_of_held_out_documents(spark, odd_docs):
     assert [odd[i] for i in (1, 2, 3)] == ["und"] * 3 and odd[6] in model.languages
 
 
-def test_code_lengths_are_those_of_a_distribution():
-    model = language.learn({"x": ["abab abab " * 50], "y": ["cdcd cdcd " * 50]})
-    assert np.allclose(np.exp2(-model.bits.reshape(2, -1, language.SYMBOLS)).max(axis=2) <= 1, True)
-    assert model.predict(["abab", "cdcd cdcd", None, "123"])[0] == ["x", "y", "und", "und"]
+def _slow_bits(sample, text, size, least):
+    """Code length of a text, byte by byte, with counts looked up in the sample itself."""
+    sample, text, bits = "   " + sample.lower(), "   " + text.lower(), 0.0
+
+    def probability(context, byte):
+        following = [sample[i + len(context)] for i in range(3 - len(context), len(sample) - len(context)) if sample.startswith(context, i)]
+        shorter = probability(context[1:], byte) if context else 1 / size
+        if not following or (len(context) == 3 and len(following) < least):
+            return shorter
+        kinds = len(set(following))
+        return (following.count(byte) or kinds * shorter) / (len(following) + kinds)
+
+    for i in range(3, len(text)):
+        bits -= np.log2(probability(text[i - 3 : i], text[i]))
+    return bits
+
+
+def test_code_lengths_equal_those_of_a_slow_coder():
+    sample, texts = "The cat sat on the mat; the rat sat on the cat. " * 3, ["the hat", "Satan", "on   on", "zebra? no"]
+    model = language.learn({"x": [sample]})
+    expected = [_slow_bits(sample, t, model.symbols, 10) for t in texts]
+    assert np.allclose(model.code_lengths(texts)[:, 0], expected, atol=1e-3)
+    assert language.learn({"x": ["abab " * 50], "y": ["cdcd " * 50]}).predict(["abab", "cdcd cdcd", None, "123"])[0] == ["x", "y", "und", "und"]
+
+
+def test_close_languages_in_scripts_of_many_bytes():
+    # Made up for the test: two languages that share an alphabet, among others with alphabets of their own.
+    rng = np.random.default_rng(3)
+
+    def text(first, n, order):
+        steps = rng.choice(n, 400, p=np.roll(np.arange(1, n + 1) / (n * (n + 1) / 2), order))
+        return "".join(chr(first + s) + " " * (i % 5 == 4) for i, s in enumerate(steps))
+
+    scripts = {"ka": (0x10D0, 33, 0), "kb": (0x10D0, 33, 16), "th": (0x0E01, 46, 0), "ja": (0x3041, 80, 0), "ru": (0x0430, 32, 0)}
+    model = language.learn({k: [text(*v) for _ in range(40)] for k, v in scripts.items()})
+    assert model.predict([text(*v) for v in scripts.values()])[0] == list(scripts)
 
 
 def test_quality_of_held_out_documents(spark, odd_docs):
@@ -62,6 +94,22 @@ def test_short_parts_of_an_article_are_kept():
         assert len(lines) == 16
 
 
+def test_names_that_only_resemble_those_of_menus_lose_no_text():
+    parts = """<h2 id="related-work">Work</h2><h2 id="search-and-rescue">Rescue</h2><h3 id="comments">On comments</h3>
+    <p>See <a title="The hidden costs">the report</a> and <a id="search-2">the list</a>, <math><mi>x</mi><mo>=</mo><mn>2</mn></math> now.</p>"""
+    policy = f'<section id="social-policy"><h3>Policy</h3>{STORY}</section>'
+    lines = main_text.extract(f"<article><h1>Head</h1>{parts}{STORY}{policy}</article>").split("\n")
+    assert lines[:5] == ["Head", "Work", "Rescue", "On comments", "See the report and the list, x=2 now."]
+    assert len(lines) == 26 and "Policy" in lines
+
+
+def test_path_ratios_decide_about_doubtful_names(monkeypatch):
+    page = f'<article>{STORY}<div class="related-travel"><div>Paris</div><div>Rome</div></div><div class="related-links">Lyon</div></article>'
+    assert len(main_text.extract(page).split("\n")) == 10
+    monkeypatch.setattr(main_text, "_path_ratios", lambda blocks: dict.fromkeys((b.path for b in blocks), 1.0))
+    assert main_text.extract(page).split("\n")[10:] == ["Paris", "Rome"]
+
+
 def test_text_beside_article_elements_is_kept():
     for tag in ("main", "div"):
         for page in (f"<{tag}><h1>Headline</h1>{STORY}</{tag}>{TEASERS}", f"{TEASERS}<{tag}><h1>Headline</h1>{STORY}</{tag}>"):
