@@ -8,6 +8,8 @@ import re
 
 import numpy as np
 
+from loanrisk.llm.worker_memory import keep_only
+
 # Unicode white space, as the byte-level split pattern sees it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 # Pieces end where the tokenizer's own split pattern always ends one: before white
@@ -56,8 +58,7 @@ class ByteTokens:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Id bytes of each text; a null or empty text has none."""
-        if len(self.cache) > _MAX_CACHED:
-            self.cache.clear()
+        keep_only(self.cache, _MAX_CACHED)
         out: list[bytes] = []
         for text in texts:
             if not text:

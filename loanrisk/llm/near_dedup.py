@@ -6,8 +6,8 @@ themselves only the low bits are kept, packed into a few integers.  The share of
 equal groups of bits, corrected for chance collisions, estimates the similarity
 and drops most false candidates before any full set is compared.
 
-Within a band bucket every node is compared with one leader first, which settles
-most of a large bucket in as many comparisons as it has nodes.  Only nodes that
+Within a band bucket every node is compared with a few leaders first, one after
+another, which settles most of a large bucket in a few comparisons a node.  Only nodes that
 are still in different components afterwards are compared with each other, and
 of these only such as a parity bitmap of their full sets does not tell apart.
 """
@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.components import components
 from loanrisk.llm.storage import stored
+from loanrisk.llm.worker_memory import keep_only, releasing
 
 BANDS, ROWS, LOW_BITS = 24, 4, 2
 MINIMA = BANDS * ROWS
 WORDS_OF_BITS = MINIMA * LOW_BITS // 64
+# Leaders of a bucket that its nodes are compared with, before all that is left is compared.
+LEADERS = 3
 # Five standard deviations of the estimate at a similarity of 0.8.
 MARGIN = 0.25
 # Bits of the parity bitmap of a full set, as a power of two.
@@ -54,8 +57,7 @@ _hashes = _WordHashes()
 def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``words`` words; a shorter text is one run."""
     split = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
-    if len(_hashes) > _MAX_CACHED:
-        _hashes.clear()
+    keep_only(_hashes, _MAX_CACHED)
     hashes = np.fromiter(map(_hashes.__getitem__, split), np.uint64, len(split))
     if not len(hashes):
         return hashes
@@ -105,7 +107,7 @@ def _shingled(docs: DataFrame, words: int) -> DataFrame:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "bits", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SHINGLES_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(run), SHINGLES_SCHEMA)
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -138,7 +140,7 @@ def _full_sets(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles", "parity"]).filter(pa.array(own))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(nodes, "first_id")
-    found = texts.select("node", "set_id", "text").mapInArrow(read, "node long, shingles array<long>, parity array<long>")
+    found = texts.select("node", "set_id", "text").mapInArrow(releasing(read), "node long, shingles array<long>, parity array<long>")
     return stored(found.dropDuplicates(["node"]), "shingle-sets")
 
 
@@ -164,7 +166,7 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
     compared = stored(pairs, "candidates").join(full.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     compared = compared.join(full.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    return stored(compared.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
+    return stored(compared.select("a", "b", "x", "y").mapInArrow(releasing(compare), "a long, b long"), "links")
 
 
 def _may_link(a: Column, b: Column, sizes: Column, percent: int) -> Column:
@@ -190,29 +192,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("first_id"), *(F.any_value(c).alias(c) for c in ("n_shingles", "bits", "bands"))
     )
     nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    banded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     inside = stored(banded.join(stored(shared.drop("n"), "buckets"), "bucket"), "in-buckets")
     met = nodes.join(inside.select("node").distinct(), "node")
     full = _full_sets(met.select("node", "set_id", "first_id"), docs, words)
     inside = stored(inside.join(met.select("node", F.struct("n_shingles", "bits").alias("traits")), "node"), "members")
 
-    leaders = inside.groupBy("bucket").agg(F.min(F.struct("node", "traits")).alias("leader"))
-    led = inside.join(stored(leaders, "leaders"), "bucket")
-    led = led.where((F.col("node") != F.col("leader.node")) & _similar(F.col("traits"), F.col("leader.traits"), percent))
-    links = _confirmed(led.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct(), full, percent)
+    links, rooted = None, inside.withColumn("root", F.col("node"))
+    for turn in range(LEADERS):
+        # Any node of any component can lead; buckets with one component need no leader any more.
+        draw = F.struct(F.xxhash64("root", F.lit(turn)), "node", "root", "traits")
+        leaders = stored(rooted.groupBy("bucket").agg(F.min(draw).alias("leader")), "leaders")
+        led = rooted.join(leaders, "bucket").where((F.col("root") != F.col("leader.root")) & _similar(F.col("traits"), F.col("leader.traits"), percent))
+        found = _confirmed(led.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct(), full, percent)
+        links = found if links is None else links.union(found)
+        rooted = rooted.drop("root").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+        rooted = stored(rooted.join(apart.select("bucket"), "bucket"), "apart")
 
     # What the leaders left apart: pairs from different components of one bucket.
-    rooted = inside.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    rooted = stored(rooted.join(apart.select("bucket"), "bucket"), "apart")
+    rooted = rooted.join(nodes.select("node", "bands"), "node")
     rooted = stored(rooted.join(full.select("node", "parity"), "node"), "apart-parity")
     x, y = rooted.alias("x"), rooted.alias("y")
+    # Two nodes can share many buckets; they are compared in the first of them.
+    met_before = F.arrays_overlap(*(F.slice(f"{side}.bands", 1, F.col("x.band")) for side in "xy"))
     sizes = F.col("x.traits.n_shingles") + F.col("y.traits.n_shingles")
     across = x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.root") < F.col("y.root"))
+        & ~met_before
         & _similar(F.col("x.traits"), F.col("y.traits"), percent)
         & _may_link(F.col("x.parity"), F.col("y.parity"), sizes, percent),
     )

@@ -78,7 +78,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is left without 400-byte strings that occur twice in the corpus."""
     left = repeats.remove_repeats(documents(spark, sf_dir))
-    return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut can fall inside a character; what is left of it shows as a replacement mark.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text")
+    return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, most: int = 4096) -> DataFrame:

@@ -21,7 +21,7 @@ import base64
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.storage import stored
+from loanrisk.llm.worker_memory import keep_only, releasing
 
 GRAM_SHARE = 0.32
 BASE = 0x5851F42D4C957F2D
-_FLUSH_BYTES = 2 << 20
+_FLUSH_BYTES = 1 << 20
 # Letters of scripts without spaces between words; each counts as a word.
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
@@ -86,8 +87,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def keyed_slices(data: bytes, length: int) -> list[tuple[int, int, int, int, bool]]:
-    """Runs of string starts with one key: key, first start, end of the last string, hash of the
+def content_digest(data: bytes) -> bytes:
+    """128 bits by which bytes are matched that lie in different tasks; no two contents are known to share them."""
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
+def keyed_slices(data: bytes, length: int) -> list[tuple[int, int, int, bytes, bool]]:
+    """Runs of string starts with one key: key, first start, end of the last string, digest of the
     slice, and whether the slice may hold the same string twice."""
     gram = max(1, int(length * GRAM_SHARE))
     if len(data) < length:
@@ -100,8 +106,7 @@ def keyed_slices(data: bytes, length: int) -> list[tuple[int, int, int, int, boo
     rows = []
     for a, b, key in zip(first.tolist(), [*first[1:].tolist(), len(least)], least[first], strict=True):
         end = b - 1 + length
-        digest = int.from_bytes(hashlib.blake2b(data[a:end], digest_size=8).digest(), "little", signed=True)
-        rows.append((int(key.astype(np.int64)), a, end, digest, np.count_nonzero(grams[a : b - 1 + width] == key) > 1))
+        rows.append((int(key.astype(np.int64)), a, end, content_digest(data[a:end]), np.count_nonzero(grams[a : b - 1 + width] == key) > 1))
     return rows
 
 
@@ -192,12 +197,15 @@ class _WordCodes(dict):
 _codes = _WordCodes()
 
 
-def word_codes(text: str) -> str:
+def text_bytes(text: str) -> bytes:
+    return text.encode("utf-8", "replace")
+
+
+def word_codes(text: str) -> bytes:
     """The text with each word as a code of eight letters, and nothing between them."""
-    if len(_codes) > _MAX_CACHED:
-        _codes.clear()
+    keep_only(_codes, _MAX_CACHED)
     words = _WORD.findall(text) if not text.isascii() and _HAS_UNSPACED.search(text) else text.split()
-    return "".join(map(_codes.__getitem__, words))
+    return "".join(map(_codes.__getitem__, words)).encode()
 
 
 def remove_words(text: str, ranges: list[tuple[int, int]]) -> str:
@@ -206,8 +214,10 @@ def remove_words(text: str, ranges: list[tuple[int, int]]) -> str:
     return remove_ranges(text, [(starts[-(-a // _CODE_BYTES)], starts[b // _CODE_BYTES]) for a, b in ranges])[0]
 
 
-def repeated_parts(docs: DataFrame, length: int = 400, most_slices: int = 1000) -> DataFrame:
-    """Byte ranges of each text covered by strings that also start elsewhere.
+def repeated_parts(
+    docs: DataFrame, length: int = 400, most_slices: int = 1000, spell: Callable[[str], bytes] = text_bytes
+) -> DataFrame:
+    """Byte ranges of each text, as ``spell`` writes it, covered by strings that also start elsewhere.
 
     docs has doc_id, text and text_hash; returns doc_id, text_hash, start and end,
     with overlaps.  A key with more than ``most_slices`` different slices is dealt
@@ -219,16 +229,17 @@ def repeated_parts(docs: DataFrame, length: int = 400, most_slices: int = 1000)
             for at in range(0, whole.num_rows, 500):
                 rows = []
                 for doc_id, text, text_hash in zip(*(c.to_pylist() for c in whole.slice(at, 500).columns), strict=True):
-                    rows += [(doc_id, text_hash, *r) for r in keyed_slices((text or "").encode("utf-8", "replace"), length)]
+                    rows += [(doc_id, text_hash, *r) for r in keyed_slices(spell(text or ""), length)]
                 if rows:
-                    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()]
+                    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()]
                     names = ["doc_id", "text_hash", "key", "start", "end", "content", "twice"]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
-    schema = f"{_RANGE.replace('start', 'key long, start')}, content long, twice boolean"
-    slices = stored(docs.select("doc_id", "text", "text_hash").mapInArrow(slice_keys, schema), "slices")
+    schema = f"{_RANGE.replace('start', 'key long, start')}, content binary, twice boolean"
+    slices = stored(docs.select("doc_id", "text", "text_hash").mapInArrow(releasing(slice_keys), schema), "slices")
+    content = F.xxhash64("content")
     keys = slices.groupBy("key").agg(
-        F.count("*").alias("n"), (F.max("twice") | (F.min("content") != F.max("content"))).alias("mixed"), F.max("twice").alias("twice")
+        F.count("*").alias("n"), (F.max("twice") | (F.min(content) != F.max(content))).alias("mixed"), F.max("twice").alias("twice")
     )
     keys = stored(keys.where("n > 1 OR twice").select("key", "mixed"), "shared-keys")
     slices = stored(slices.drop("twice").join(keys, "key"), "shared-slices")
@@ -248,7 +259,7 @@ def repeated_parts(docs: DataFrame, length: int = 400, most_slices: int = 1000)
             for at in range(0, whole.num_rows, 200):
                 rows = []
                 for doc_id, text_hash, text, cuts in zip(*(c.to_pylist() for c in whole.slice(at, 200).columns), strict=True):
-                    data = text.encode("utf-8", "replace")
+                    data = spell(text)
                     rows += [(doc_id, text_hash, c["start"], c["key"], c["common"], data[c["start"] : c["end"]]) for c in cuts]
                 if rows:
                     types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.binary()]
@@ -256,7 +267,7 @@ def repeated_parts(docs: DataFrame, length: int = 400, most_slices: int = 1000)
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
     texts = docs.dropDuplicates(["doc_id", "text_hash"]).join(cuts, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "cuts")
-    texts = stored(texts.mapInArrow(cut, "doc_id long, text_hash long, start int, key long, common boolean, data binary"), "slice-texts")
+    texts = stored(texts.mapInArrow(releasing(cut), "doc_id long, text_hash long, start int, key long, common boolean, data binary"), "slice-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by key; some megabytes of whole keys are compared at a time."""
@@ -281,26 +292,25 @@ def repeated_parts(docs: DataFrame, length: int = 400, most_slices: int = 1000)
             yield found()
 
     rare = texts.where("NOT common").select("doc_id", "text_hash", "start", "key", "data")
-    compared = rare.repartition("key").sortWithinPartitions("key").mapInArrow(compare, _RANGE)
+    compared = rare.repartition("key").sortWithinPartitions("key").mapInArrow(releasing(compare), _RANGE)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text_hash, start, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                flat = np.frombuffer(data, np.uint8)
-                one, two = (PrefixHashes(flat, b).all_of(length).view(np.int64) for b in (BASE, BASE + 2))
-                n = len(one)
+                digests = [content_digest(data[at : at + length]) for at in range(len(data) - length + 1)]
+                n = len(digests)
                 places = pa.array(np.arange(start, start + n, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, doc_id)), pa.array(np.full(n, text_hash)), places, pa.array(one), pa.array(two)],
-                    names=["doc_id", "text_hash", "start", "one", "two"],
+                    [pa.array(np.full(n, doc_id)), pa.array(np.full(n, text_hash)), places, pa.array(digests, pa.binary())],
+                    names=["doc_id", "text_hash", "start", "string"],
                 )
 
     often = texts.where("common").select("doc_id", "text_hash", "start", "data")
     if often.isEmpty():
         return copied.union(compared)
-    each = often.mapInArrow(strings, "doc_id long, text_hash long, start int, one long, two long")
-    again = stored(each.groupBy("one", "two").count().where("count > 1").drop("count"), "common-strings")
-    each = each.join(again, ["one", "two"]).select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
+    each = often.mapInArrow(releasing(strings), "doc_id long, text_hash long, start int, string binary")
+    again = stored(each.groupBy("string").count().where("count > 1").drop("count"), "common-strings")
+    each = each.join(again, "string").select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
     return copied.union(compared).union(each)
 
 
@@ -314,9 +324,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return rows.withColumn("text_hash", F.xxhash64("text"))
 
 
-def _ranges(rows: DataFrame, length: int, most_slices: int) -> DataFrame:
+def _ranges(rows: DataFrame, length: int, most_slices: int, spell: Callable[[str], bytes] = text_bytes) -> DataFrame:
     """The repeated parts of each text as one list, with start and end packed into one number."""
-    parts = repeated_parts(rows, length, most_slices)
+    parts = repeated_parts(rows, length, most_slices, spell)
     bounds = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
     return stored(parts.groupBy("doc_id", "text_hash").agg(F.collect_set(bounds).alias("ranges")), "ranges")
 
@@ -332,18 +342,14 @@ def remove_repeated_runs(docs: DataFrame, words: int, most_slices: int = 1000) -
     left; null if nothing was removed).  White space between words does not count.
     """
 
-    @F.arrow_udf("string")
-    def coded(texts: pa.Array) -> pa.Array:
-        return pa.array([word_codes(t.as_py()) for t in texts], pa.string())
-
     @F.arrow_udf("string")
     def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         pairs = zip(texts, ranges, strict=True)
         return pa.array([remove_words(t.as_py(), _unpacked(r.as_py())) if r.is_valid else None for t, r in pairs], pa.string())
 
     rows = _keyed(docs)
-    codes = rows.select("doc_id", coded("text").alias("text"), "text_hash")
-    joined = rows.join(_ranges(codes, words * _CODE_BYTES, most_slices), ["doc_id", "text_hash"], "left")
+    ranges = _ranges(rows.drop("doc"), words * _CODE_BYTES, most_slices, word_codes)
+    joined = rows.join(ranges, ["doc_id", "text_hash"], "left")
     return joined.select("doc", remove("text", "ranges").alias("kept"))
 
 

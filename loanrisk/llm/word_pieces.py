@@ -20,6 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from loanrisk.llm.worker_memory import keep_only
+
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # str.split also splits at these four control characters, which are not white space here.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -133,8 +135,7 @@ class WordPieces:
         split = [
             _CHUNKS.findall(t) if _SEPARATORS.search(t) else t.split() for t in (text or "" for text in texts)
         ]
-        if len(self.cache) > _MAX_CACHED:
-            self.cache.clear()
+        keep_only(self.cache, _MAX_CACHED)
         unknown = {c for chunks in split for c in chunks}.difference(self.cache)
         if unknown:
             self._learn(list(unknown))
