@@ -12,6 +12,14 @@ def held_out() -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each label, chosen by the hash of doc_id, so the same rows on any cluster."""
-    chosen = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return rows.withColumn("_place", F.row_number().over(chosen)).where(F.col("_place") <= most).drop("_place")
+    """At most ``most`` rows of each label, chosen by the hash of doc_id, so the same rows on any cluster.
+
+    Only rows whose hash is low enough for the size of their class are ranked: about
+    twice as many as are wanted, however large the class is.
+    """
+    place = F.xxhash64("doc_id")
+    share = (place / F.lit(2.0**64)) + 0.5
+    sizes = rows.groupBy(label).agg(F.count("*").alias("_size"))
+    near = rows.join(F.broadcast(sizes), label).where(share * F.col("_size") <= 2 * most + 100).drop("_size")
+    first = Window.partitionBy(label).orderBy(place, "doc_id")
+    return near.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= most).drop("_place")
