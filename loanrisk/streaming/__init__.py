@@ -6,6 +6,7 @@ from loanrisk.streaming.landing import (
     quarantine,
     run_landing_streams,
     start_customer_stream,
+    start_distribution_stream,
     start_quarantine_stream,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "quarantine",
     "run_landing_streams",
     "start_customer_stream",
+    "start_distribution_stream",
     "start_quarantine_stream",
 ]

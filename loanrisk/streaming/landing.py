@@ -3,7 +3,8 @@
 Landed files are read with the file stream source, oldest modification time
 first, whole files per micro-batch, nothing dropped for lateness.  They are CSV
 text files, or Parquet files of lines that keep ``source_file`` and ``line_no``.  Two
-queries share the landing folder, each with its own checkpoint:
+queries read the landing folder and a third what the second writes, each with its own
+checkpoint:
 
 * **Quarantine.** Each micro-batch numbers its lines (a batch DataFrame
   inside ``foreachBatch``), classifies them and writes the rejects to
@@ -14,25 +15,30 @@ queries share the landing folder, each with its own checkpoint:
   Spark's stateful streaming aggregation (state kept in the checkpoint's
   state store, update output mode).  Each micro-batch's changed customers go
   to ``customers/batch_id=N``; the current table is the latest row per
-  customer.  The same ``foreachBatch`` writes the per-category change of
-  customer counts and total borrowing to ``distribution/batch_id=N`` (a
-  customer leaves its old category and joins its new one), so the live risk
-  report is a small sum over those deltas.  Replays rewrite the same
-  partitions from the same state, which keeps both exactly-once.
+  customer.  Replays rewrite the same partitions from the same state.
+
+* **Distribution.** Changed customers are read as they are written.  The state store
+  keeps each customer's last category and total, so a change is told from the state
+  alone: the customer leaves the old category and joins the new one.  The sums of
+  these moves go to ``distribution/batch_id=N``, and the live risk report adds them
+  up.  A customer row that is delivered again changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from loanrisk import schemas
 from loanrisk.functions.exact import EXACT_TOTAL
 from loanrisk.functions.scoring import TIERED, ScoringModel
 from loanrisk.operators import cleaning, portfolio
 from loanrisk.operators.scoring import score_loans
+from loanrisk.schemas import ddl
 from loanrisk.sources.text_files import number_lines, relative_path, without_carriage_return
 
 QUARANTINE_DIR = "quarantine"
@@ -46,6 +52,8 @@ DISTRIBUTION_DIR = "distribution"
 CHECKPOINTS_DIR = "checkpoints"
 # Files are taken however late they arrive or however old they are; the source's own default is a week.
 MAX_FILE_AGE = "36500d"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def landed_stream(
@@ -145,20 +153,70 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _distribution_delta(changed: DataFrame, previous: DataFrame) -> DataFrame:
-    new = changed.select(
-        F.col("overall_risk_category"),
-        F.lit(1).cast("bigint").alias("d_count"),
-        F.col("total_loans").cast(EXACT_TOTAL).alias("d_total"),
-    )
-    old = previous.select(
-        F.col("overall_risk_category"),
-        F.lit(-1).cast("bigint").alias("d_count"),
-        (-F.col("total_loans").cast(EXACT_TOTAL)).alias("d_total"),
+class CategoryMoves(StatefulProcessor):
+    """Keeps each customer's last category and total; gives what a changed customer leaves and joins.
+
+    Rows have the category, the customer's total, and a count of 1 where the customer
+    joins and -1 where it leaves.
+    """
+
+    OUTPUT = "overall_risk_category string, total double, moved int"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "category string, total double, batch_id long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        new = max(rows, key=lambda r: r.batch_id)
+        old = self.last.get()
+        if old is not None:
+            category, total, batch_id = old
+            if batch_id >= new.batch_id:
+                return
+            yield Row(overall_risk_category=category, total=total, moved=-1)
+        self.last.update((new.overall_risk_category, new.total_loans, new.batch_id))
+        yield Row(overall_risk_category=new.overall_risk_category, total=new.total_loans, moved=1)
+
+    def close(self) -> None:
+        pass
+
+
+def start_distribution_stream(
+    spark: SparkSession, state_dir: str, available_now: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Keep the risk distribution current from the customers that the customer stream has changed.
+
+    Start it after the customer stream, whose folder it reads.
+    """
+    changed = (
+        spark.readStream.schema(f"{ddl(schemas.CUSTOMER_LOANS)}, batch_id bigint")
+        .option("maxFileAge", MAX_FILE_AGE)
+        # A micro-batch that is written again replaces its files.
+        .option("ignoreMissingFiles", "true")
+        .parquet(f"{state_dir}/{CUSTOMERS_DIR}")
+        .select("customer_id", "overall_risk_category", "total_loans", "batch_id")
     )
-    return new.unionByName(old).groupBy("overall_risk_category").agg(
-        F.sum("d_count").alias("d_count"), F.sum("d_total").cast(EXACT_TOTAL).alias("d_total")
+    moves = changed.groupBy("customer_id").transformWithState(CategoryMoves(), CategoryMoves.OUTPUT, "update", "none")
+
+    def write_batch(moved: DataFrame, batch_id: int) -> None:
+        total = F.col("total").cast(EXACT_TOTAL)
+        delta = moved.groupBy("overall_risk_category").agg(
+            F.sum("moved").alias("d_count"),
+            F.sum(F.when(F.col("moved") > 0, total).otherwise(-total)).cast(EXACT_TOTAL).alias("d_total"),
+        )
+        delta.write.mode("overwrite").parquet(f"{state_dir}/{DISTRIBUTION_DIR}/batch_id={batch_id}")
+
+    writer = (
+        moves.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{state_dir}/{CHECKPOINTS_DIR}/{DISTRIBUTION_DIR}")
     )
+    # A query keeps the settings it was started with.
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def start_customer_stream(
@@ -172,7 +230,7 @@ def start_customer_stream(
     input_format: str = "text",
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Keep per-customer summaries and the risk distribution current as files land.
+    """Keep per-customer summaries current as files land.
 
     The state holds one row per customer.  With very many customers, let the
     session keep it on disk (``spark.sql.streaming.stateStore.providerClass``).
@@ -194,15 +252,7 @@ def start_customer_stream(
         changed = portfolio.finish_summary(changed_partials, model, updated_at).select(
             *schemas.CUSTOMER_LOAN_COLUMNS
         )
-        batch_path = f"{customers_path}/batch_id={batch_id}"
-        changed.write.mode("overwrite").parquet(batch_path)
-        changed = spark.read.parquet(batch_path)
-        earlier = _customers_before(spark, state_dir, batch_id).join(
-            changed.select("customer_id"), "customer_id", "left_semi"
-        )
-        previous = _latest_per_customer(earlier, columns)
-        delta = _distribution_delta(changed, previous)
-        delta.write.mode("overwrite").parquet(f"{state_dir}/{DISTRIBUTION_DIR}/batch_id={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{customers_path}/batch_id={batch_id}")
         if batch_id > 0 and batch_id % snapshot_every == 0:
             whole = _latest_per_customer(_customers_before(spark, state_dir, batch_id + 1), columns)
             whole.select(*schemas.CUSTOMER_LOAN_COLUMNS).write.mode("overwrite").parquet(
@@ -210,6 +260,8 @@ def start_customer_stream(
             )
 
     _start_snapshots(spark, state_dir)
+    # So that the distribution stream finds the folder before the first change.
+    spark.createDataFrame([], schemas.CUSTOMER_LOANS).write.mode("ignore").parquet(f"{customers_path}/batch_id={_NO_SNAPSHOT}")
 
     writer = (
         partials.writeStream.outputMode("update")
@@ -228,7 +280,7 @@ def run_landing_streams(
     snapshot_every: int = SNAPSHOT_EVERY,
     input_format: str = "text",
 ) -> None:
-    """Process every file landed so far with both queries, then stop (restartable)."""
+    """Process every file landed so far with all three queries, then stop (restartable)."""
     queries = [
         start_quarantine_stream(spark, landing_dir, state_dir, max_files_per_trigger, input_format=input_format),
         start_customer_stream(
@@ -243,6 +295,7 @@ def run_landing_streams(
     ]
     for query in queries:
         query.awaitTermination()
+    start_distribution_stream(spark, state_dir).awaitTermination()
 
 
 def current_customers(spark: SparkSession, state_dir: str) -> DataFrame:
