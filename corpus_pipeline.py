@@ -18,7 +18,10 @@ PASSAGE_WORDS = 51
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects, null and empty texts among them.
+
+    Repeated rows are judged alike.
+    """
     return quality.good_documents(docs, quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
@@ -39,21 +42,30 @@ def _first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFr
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text: the longest, of several the one with the smallest doc_id.
+
+    Null counts as an empty text.  One of repeated rows stays.
+    """
     rows = _numbered(docs)
     groups = exact_dedup.duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     return _first_of_each(rows, groups.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")), -F.coalesce(F.length("doc.text"), F.lit(0)))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Documents without words resemble nothing, so all of them stay.
+    """
     rows = _numbered(docs)
     groups = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     return _first_of_each(rows, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of more than fifty words that occur in more than one place out of the texts."""
+    """Cut passages of more than fifty words that occur in more than one place out of the texts.
+
+    Null and empty texts stay as they are.  Rows with the same text lose what they share.
+    """
     left = repeats.remove_repeated_runs(docs, PASSAGE_WORDS)
     text = F.coalesce("kept", "doc.text")
     changed = {"text": text, "n_chars": F.when(F.col("kept").isNotNull(), F.length("kept")).otherwise(F.col("doc.n_chars"))}
@@ -61,7 +73,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts into sequences of 2048 tokens."""
+    """Pack the texts into sequences of 2048 tokens; a null or empty one takes one token, its end."""
     return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"))
 
 

@@ -140,5 +140,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The accepted documents with all their columns."""
+    """The accepted documents with all their columns; null and empty texts are never accepted, repeated rows all or none."""
     return docs.where(quality_score(docs.sparkSession, model)("text") >= ACCEPTED)
