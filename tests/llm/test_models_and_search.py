@@ -135,6 +135,13 @@ def test_search_equals_brute_force(spark):
     assert metric_search.top_products(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_search_requests_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [i % 7, i % 5]) for i in range(200)], "vec_id long, vector array<long>")
+    found = metric_search.top_products(table, table.where("vec_id % 50 = 0"), page_size=16)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_pipeline_keeps_columns_and_packs(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
