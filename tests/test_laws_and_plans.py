@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.scoring import TIERED
 from loanrisk.operators import cleaning, monitoring, portfolio
 from loanrisk.operators.scoring import score_loans
-from loanrisk.plans import jobs, lines, quality, staged_lines
+from loanrisk.plans import book, jobs, lines, quality, staged_lines
 from loanrisk.sources import read_landing_files, read_loan_lines
 from tests.conftest import rows_of
 
@@ -185,3 +185,9 @@ def test_daily_volume_late_boundary(spark):
     )
     got = {r.business_date: tuple(r)[1:] for r in monitoring.daily_volume(valid, manifest).collect()}
     assert got == {day: (2, 4, 1000.0, 1), dt.date(2024, 4, 1): (1, 0, 0.0, 0)}
+
+
+def test_dashboard_does_not_multiply_customers_before_a_shuffle(spark, small):
+    plan = _plan(book.risk_dashboard(spark, small))
+    assert "Expand" not in plan and "hashpartitioning(customer_id" in plan
+    assert plan.count("hashpartitioning(customer_id") == 2
