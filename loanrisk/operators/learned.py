@@ -12,10 +12,12 @@ formula on unseen loans.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ class TrainingSettings:
     step_size: float = 0.2
     seed: int = 42
     holdout_percent: int = HOLDOUT_PERCENT
+    buckets: int = 32
 
 
 def holdout_flag(key: Column, percent: int = HOLDOUT_PERCENT) -> Column:
@@ -48,22 +51,41 @@ def with_label(scored: DataFrame, key: Column, settings: TrainingSettings) -> Da
     )
 
 
+def _bounds(quantiles: list[float]) -> list[float]:
+    """Bucket bounds at the quantiles; a value that fills several of them gets a bucket of its own."""
+    frequent = {a for a, b in pairwise(quantiles) if a == b}
+    return [-math.inf, *sorted({*quantiles, *(math.nextafter(v, math.inf) for v in frequent)}), math.inf]
+
+
 def fit(labelled: DataFrame, settings: TrainingSettings = TrainingSettings()) -> PipelineModel:
-    """Fit the feature assembly and the boosted trees on the training rows."""
-    assembler = VectorAssembler(
-        inputCols=list(FEATURES), outputCol="features", handleInvalid="skip"
+    """Fit the feature assembly and the boosted trees on the training rows.
+
+    Trees only see which bucket a value falls in, and squared errors only need the number
+    of rows and their mean label.  So all rows are summed up per combination of buckets
+    once, and the trees are grown on these weighted sums, whose number does not depend on
+    the number of loans.
+    """
+    buckets = [f"{f}_bucket" for f in FEATURES]
+    train = labelled.where(~F.col("held_out")).select(*FEATURES, "label")
+    shares = [i / settings.buckets for i in range(1, settings.buckets)]
+    quantiles = train.approxQuantile(list(FEATURES), shares, 0.1 / settings.buckets)
+    bucketizer = Bucketizer(
+        splitsArray=[_bounds(q) for q in quantiles], inputCols=list(FEATURES), outputCols=buckets, handleInvalid="skip"
     )
+    sums = bucketizer.transform(train).groupBy(*buckets).agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("loans"))
     model = GBTRegressor(
         featuresCol="features",
         labelCol="label",
+        weightCol="loans",
         predictionCol="raw_prediction",
         maxDepth=settings.max_depth,
         maxIter=settings.max_iter,
+        maxBins=2 * settings.buckets,
         stepSize=settings.step_size,
         seed=settings.seed,
     )
-    train = labelled.where(~F.col("held_out")).select(*FEATURES, "label")
-    return Pipeline(stages=[assembler, model]).fit(train)
+    assembler = VectorAssembler(inputCols=buckets, outputCol="features")
+    return PipelineModel([bucketizer, *Pipeline(stages=[assembler, model]).fit(sums).stages])
 
 
 def learned_scores(
@@ -75,7 +97,7 @@ def learned_scores(
         F.greatest(F.round(F.col("raw_prediction")), F.lit(float(model.min_score))),
         F.lit(float(model.max_score)),
     ).cast("bigint")
-    return predicted.drop("features").select(
+    return predicted.drop("features", *[f"{f}_bucket" for f in FEATURES]).select(
         "*", score.alias("learned_score"), model.category(score).alias("learned_category")
     ).drop("raw_prediction")
 

@@ -39,6 +39,18 @@ def test_learned_score_held_out(spark, medium):
     assert held_out.category_accuracy > 0.9
 
 
+def test_trees_grow_on_sums_of_all_training_rows(spark, monkeypatch):
+    grown_on, fit = [], learned.Pipeline.fit
+    monkeypatch.setattr(learned.Pipeline, "fit", lambda self, rows: grown_on.append(rows) or fit(self, rows))
+    rows = spark.range(20_000).selectExpr(
+        "cast(1000 + id % 997 as double) loan_amount", "if(id % 3 = 0, 6.0, 6.0 + id % 11) interest_rate", "12 + id % 5 loan_term",
+        "if(interest_rate <= 6, 800.0, 500.0) label", "id % 5 = 0 held_out",
+    )
+    fitted = learned.fit(rows, learned.TrainingSettings(max_iter=3, max_depth=2, buckets=8))
+    assert grown_on[0].count() < 1000 and grown_on[0].agg(F.sum("loans")).first()[0] == 16_000
+    assert fitted.transform(rows).where("abs(raw_prediction - label) > 1").count() == 0
+
+
 def test_learned_model_round_trip(spark, small):
     scored = scored_lines(spark, small)
     settings = learned.TrainingSettings(max_iter=5, max_depth=3)
