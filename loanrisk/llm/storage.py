@@ -1,25 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from loanrisk.sinks import new_folder, stored
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from loanrisk.sinks import shared_work_dir
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the shared work folder."""
-    return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back.
-
-    Later steps start from the written table, so a lost executor costs a
-    reread and never the work before it.
-    """
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "stored"]

@@ -12,7 +12,7 @@ from loanrisk.operators import book, default_risk
 from loanrisk.operators.scoring import score_loans
 from loanrisk.plans.book import BOOK_CTE, current_loan_book
 from loanrisk.plans.oracle_sql import scored_cte, with_lines
-from loanrisk.sinks import shared_work_dir
+from loanrisk.sinks import stored
 from loanrisk.sources import read_loan_outcomes
 
 log = logging.getLogger(__name__)
@@ -41,11 +41,10 @@ GROUP BY ALL"""
 
 def _scored_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan book with outcomes and learned probabilities."""
-    shared_work_dir(spark)
     loans = default_risk.with_outcomes(current_loan_book(spark, tables_dir), read_loan_outcomes(spark, tables_dir))
     # Training reads the loans many times.
     columns = ["loan_id", "customer_id", "loan_amount", "interest_rate", "loan_term", "issue_date", "status", "status_date"]
-    return default_risk.default_probabilities(loans.select(*columns).checkpoint(eager=True))
+    return default_risk.default_probabilities(stored(loans.select(*columns), "loanrisk/outcomes"))
 
 
 def outcome_trained_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def outcome_trained_risk_score(spark: SparkSession, tables_dir: str) -> DataFram
 
     The ranking quality of all three on the held-out loans goes to the log.
     """
-    loans = _scored_book(spark, tables_dir).checkpoint(eager=True)
+    loans = _scored_book(spark, tables_dir)
     for row in default_risk.quality_report(loans, [TIERED, FLAT]).collect():
         log.info("%s: ranking quality %s on %d held-out loans", row.model, row.ranking_quality, row.loans)
     terms = [F.col(c) for c in ("loan_amount", "interest_rate", "loan_term")]

@@ -112,6 +112,13 @@ def test_one_customer_record_and_no_outcomes(spark):
     assert {(r["held_out"], r["default_probability"]) for r in none.collect()} == {(True, 0.5)}
 
 
+def test_records_of_customers_are_found_once(spark):
+    loans = [(str(i), "c", 5000.0, 3.0, 36, _day(f"2024-01-{i:02}"), "repaid", _day("2024-02-01")) for i in range(1, 9)]
+    scored = default_risk.default_probabilities(spark.createDataFrame(loans, f"{BOOK}, status string, status_date date"))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+
+
 def test_query_columns(spark, small):
     rows = outcomes.outcome_trained_risk_score(spark, small)
     assert rows.columns[-4:] == ["held_out", "tiered_score", "flat_score", "default_probability"]
