@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
+from loanrisk.functions.exact import floor_quotient
 from loanrisk.functions.scoring import FLAT, TIERED
 from loanrisk.operators import portfolio
 from loanrisk.operators.scoring import score_loans
@@ -55,3 +59,14 @@ def test_customer_rollup(loans):
     assert b.loan_to_value_ratio == pytest.approx(0.8)
     assert b.debt_service_ratio == pytest.approx((14160 / 36 + 14163.6 / 36) * 12 / 24000)
     assert len({r.processing_timestamp for r in customers.values()}) == 1
+
+
+def test_small_sums_are_divided_as_whole_numbers(spark):
+    top = 2**63 - 1
+    pairs = [(0, 1), (7, 2), (top, 3), (top, top), (top + 1, 3), (10**30 - 1, 10**27), (5, top + 1), (-7, 2), (5, 0), (None, 2)]
+    sums = spark.createDataFrame(
+        [(i, a if a is None else Decimal(a), Decimal(b)) for i, (a, b) in enumerate(pairs)], "id int, a decimal(38,0), b decimal(38,0)"
+    )
+    found = sums.select("id", floor_quotient(F.col("a"), F.col("b")).alias("q"))
+    assert [r.q for r in found.orderBy("id").collect()] == [None if a is None else a // b if b else 0 for a, b in pairs]
+    assert " div " in found._jdf.queryExecution().optimizedPlan().toString()
