@@ -56,6 +56,29 @@ def test_near_duplicates_equal_all_pairs(make_docs):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(make_docs, monkeypatch):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(200)]
+    texts = {}
+    for i in range(400):
+        # Made up for the test: copies of which about half are similar enough to any one of them.
+        copy = list(base)
+        for k in rng.sample(range(200), 3 + i % 6):
+            copy[k] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy)
+    compared = []
+    confirmed = near_dedup._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    got = near_dedup.near_duplicates(make_docs(texts.items()), words=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == _components(texts, 4, 80)
+    assert sum(compared) < 12 * len(texts)
+
+
 @pytest.mark.parametrize("base", [repeats.BASE, 1])  # with base 1 all strings of the same bytes collide
 def test_repeated_ranges_equal_brute_force(base):
     rng = random.Random(5)
