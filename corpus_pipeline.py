@@ -6,7 +6,8 @@ can be inspected, and repeated without those before it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm import exact_dedup, near_dedup, packing, quality, repeats
@@ -28,9 +29,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def _numbered(docs: DataFrame) -> DataFrame:
     """Each document as a struct with a number of its own, as a doc_id can be null or occur twice.
 
-    The numbers are written down, since computing them again may give others.
+    The number is the row's place in the Parquet files that it is read from, so the
+    texts are not written again.  Rows from elsewhere, or several from one place,
+    are written with their numbers, since computing those again may give others.
     """
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    doc = F.struct("*").alias("doc")
+    try:
+        placed = docs.select(doc, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        placed = None
+    if placed is not None:
+        files = placed.groupBy("file").agg(F.count("*").alias("n"), F.count_distinct("place").alias("places"))
+        # One row per file, however many documents there are.
+        files = stored(files.withColumn("number", F.row_number().over(Window.orderBy("file")).cast("long")), "files")
+        if files.where("n > places").isEmpty():
+            numbers = F.broadcast(files.select("file", F.shiftleft("number", 32).alias("number")))
+            return placed.join(numbers, "file").select((F.col("number") + F.col("place")).alias("row"), "doc")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), doc), "numbered")
 
 
 def _first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:

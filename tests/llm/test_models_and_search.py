@@ -173,6 +173,24 @@ def test_pipeline_keeps_one_of_repeated_rows_and_null_ids(spark, make_docs):
     assert {r["doc_id"] for r in packed.collect()} == {1, 7, 8, 9, 20}
 
 
+def test_pipeline_numbers_rows_of_files_without_writing_their_texts(spark, make_docs, tmp_path, monkeypatch):
+    make_docs([(i % 3 or None, f"text {i % 5}") for i in range(40)]).repartition(4).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    written, stored = [], corpus_pipeline.stored
+
+    def noted(df, label):
+        written.append("text" in df.schema.simpleString())
+        return stored(df, label)
+
+    monkeypatch.setattr(corpus_pipeline, "stored", noted)
+    rows = corpus_pipeline._numbered(docs)
+    assert rows.select("row").distinct().count() == rows.count() == 40
+    assert sorted(r["text"] for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [f"text {i}" for i in range(5)]
+    assert not any(written)
+    twice = corpus_pipeline._numbered(docs.crossJoin(spark.range(2).select()))
+    assert twice.select("row").distinct().count() == twice.count() == 80
+
+
 def test_named_queries_take_odd_tables(spark):
     folder = data_dir("odd")
     assert queries.page_texts(spark, folder).count() == spark.read.parquet(f"{folder}/pages.parquet").count()
