@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk import schemas
-from loanrisk.functions.exact import exact_partial_sum, exact_ratio, floor_quotient, micro_units, weighted_score
+from loanrisk.functions.exact import EXACT_MONEY, exact_partial_sum, exact_ratio, floor_quotient, micro_units, weighted_score
 from loanrisk.functions.scoring import HIGH_RISK, LOW_RISK, MEDIUM_RISK, TIERED, ScoringModel
 
 PARTIAL_SUMS = (
@@ -47,6 +47,22 @@ def partial_sum_columns() -> list[Column]:
     ]
 
 
+def loan_sums(scored: DataFrame) -> DataFrame:
+    """Every loan as sums of its own, to be added up together with earlier sums of its customer."""
+    w = micro_units(F.col("loan_amount"))
+    counts = {"low_risk_loans": LOW_RISK, "medium_risk_loans": MEDIUM_RISK, "high_risk_loans": HIGH_RISK}
+    return scored.select(
+        "customer_id",
+        F.col("loan_amount").try_cast(EXACT_MONEY).alias("total_loans"),
+        F.col("total_repayment").try_cast(EXACT_MONEY).alias("total_repayments"),
+        F.col("monthly_payment").try_cast(EXACT_MONEY).alias("total_monthly_payment"),
+        w.alias("sum_weight"),
+        weighted_score(w, F.col("credit_risk_score")).alias("sum_weighted_score"),
+        *[F.when(F.col("risk_category") == category, 1).otherwise(0).cast("bigint").alias(c) for c, category in counts.items()],
+        F.lit(1).cast("bigint").alias("loans"),
+    )
+
+
 def customer_partials(scored: DataFrame) -> DataFrame:
     """Mergeable per-customer sums over scored loans."""
     return scored.groupBy("customer_id").agg(*partial_sum_columns())
@@ -63,16 +79,23 @@ def finish_summary(
     processing_timestamp: Column | None = None,
 ) -> DataFrame:
     """The twelve customer-table columns from per-customer partial sums."""
-    score = floor_quotient(F.col("sum_weighted_score"), F.col("sum_weight"))
-    total = F.col("total_loans").cast("double")
-    monthly = F.col("total_monthly_payment").cast("double")
+    # Columns of their own, so that each is computed once however often it is used below.
+    figures = partials.select(
+        "customer_id",
+        *[F.col(c).cast("double").alias(c) for c in ("total_loans", "total_repayments", "total_monthly_payment")],
+        floor_quotient(F.col("sum_weighted_score"), F.col("sum_weight")).alias("avg_risk_score"),
+        "low_risk_loans",
+        "medium_risk_loans",
+        "high_risk_loans",
+    )
+    score, total, monthly = F.col("avg_risk_score"), F.col("total_loans"), F.col("total_monthly_payment")
     ts = processing_timestamp if processing_timestamp is not None else run_timestamp()
-    return partials.select(
+    return figures.select(
         "customer_id",
-        total.alias("total_loans"),
-        F.col("total_repayments").cast("double").alias("total_repayments"),
-        monthly.alias("total_monthly_payment"),
-        score.alias("avg_risk_score"),
+        "total_loans",
+        "total_repayments",
+        "total_monthly_payment",
+        "avg_risk_score",
         model.category(score).alias("overall_risk_category"),
         F.col("low_risk_loans").cast("bigint").alias("low_risk_loans"),
         F.col("medium_risk_loans").cast("bigint").alias("medium_risk_loans"),

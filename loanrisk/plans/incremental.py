@@ -54,6 +54,9 @@ PUBLISHED = "published"
 BUCKETS = 64
 # Names of new files up to this many are sent to all tasks; beyond it, lines are joined by a shuffle.
 MAX_BROADCAST_FILES = 500_000
+# A row group is read by one task. Lines often come in order of time, so a period's lines may lie
+# in few files; small row groups let all cores share them.
+ROW_GROUP_BYTES = 8 << 20
 
 _LOADED_SCHEMA = T.StructType().add("source_file", "string").add("run_id", "long")
 _LINES_SCHEMA = T.StructType([*STAGED.fields]).add("run_id", "long")
@@ -68,6 +71,14 @@ _HISTORY_SCHEMA = (
     .add("new_score", "long")
     .add("run_id", "long")
 )
+# Stored sums have the same types after any number of runs.
+_SUM_TYPES = {
+    "total_loans": "decimal(38,18)",
+    "total_repayments": "decimal(38,18)",
+    "total_monthly_payment": "decimal(38,18)",
+    "sum_weight": "decimal(38,0)",
+    "sum_weighted_score": "decimal(38,0)",
+}
 _CUSTOMER_TABLE = T.StructType([*schemas.CUSTOMER_LOANS.fields, T.StructField("bucket", T.IntegerType())])
 
 
@@ -141,30 +152,26 @@ def history(spark: SparkSession, state_dir: str) -> DataFrame:
     return _committed(spark, state_dir, HISTORY, _HISTORY_SCHEMA)
 
 
-def _merged(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Sums of both, and beside them the customer's weight and weighted score in ``previous``."""
-    both = previous.select("customer_id", *portfolio.PARTIAL_SUMS, F.lit(True).alias("_old")).unionByName(
-        batch.select("customer_id", *portfolio.PARTIAL_SUMS, F.lit(False).alias("_old"))
-    )
-    return both.groupBy("customer_id").agg(
-        *[F.sum(c).alias(c) for c in portfolio.PARTIAL_SUMS],
-        *[F.sum(F.when(F.col("_old"), F.col(c))).alias(f"previous_{c}") for c in ("sum_weight", "sum_weighted_score")],
+def _merged(previous: DataFrame | None, scored: DataFrame) -> DataFrame:
+    """Sums of earlier loans and the new ones, and each customer's score before and after.
+
+    Loans and earlier sums are added up in one grouping, so that they are shuffled once.
+    """
+    score = floor_quotient(F.col("sum_weighted_score"), F.col("sum_weight"))
+    parts = portfolio.loan_sums(scored).withColumn("previous_score", F.lit(None).cast("bigint"))
+    if previous is not None:
+        parts = parts.unionByName(previous.select("customer_id", *portfolio.PARTIAL_SUMS, score.alias("previous_score")))
+    sums = parts.groupBy("customer_id").agg(
+        *[F.sum(c).cast(_SUM_TYPES.get(c, "bigint")).alias(c) for c in portfolio.PARTIAL_SUMS],
+        F.max("previous_score").alias("previous_score"),
     )
+    return sums.withColumn("new_score", score)
 
 
 def _category_changes(merged: DataFrame, model: ScoringModel, load_start: Column) -> DataFrame:
     """Merged customers without an earlier category, or with another one."""
-    before = F.when(
-        F.col("previous_sum_weight").isNotNull(),
-        floor_quotient(F.col("previous_sum_weighted_score"), F.col("previous_sum_weight")),
-    )
-    scores = merged.select(
-        "customer_id",
-        before.alias("previous_score"),
-        floor_quotient(F.col("sum_weighted_score"), F.col("sum_weight")).alias("new_score"),
-    )
     old, new = F.col("previous_score"), F.col("new_score")
-    return scores.select(
+    return merged.select(
         load_start.cast("date").alias("load_start"),
         "customer_id",
         F.when(old.isNotNull(), model.category(old)).alias("previous_category"),
@@ -209,21 +216,21 @@ def stage_run(
     names = F.broadcast(new_files) if n_files <= MAX_BROADCAST_FILES else new_files
     staging = f"{state_dir}/{LINES}/run_id={run_id}"
     stage_lines(lines.join(names, "source_file", "left_semi"), staging)
-    batch = portfolio.customer_partials(score_loans(valid_staged(spark, staging), model))
+    scored = score_loans(valid_staged(spark, staging), model)
     touched = valid_staged(spark, staging).select(bucket().alias("bucket")).distinct().coalesce(1)
     touched.write.mode("overwrite").parquet(f"{state_dir}/{TOUCHED}/run_id={run_id}")
     written = _bucket_runs(spark, state_dir, run_id)
     earlier = _bucket_runs(spark, state_dir, last)
     earlier = {b: run for b, run in earlier.items() if written[b] == run_id}
-    previous = _read_sums(spark, state_dir, earlier) if earlier else batch.where(F.lit(False))
-    merged = _merged(previous, batch).withColumn("bucket", bucket())
+    previous = _read_sums(spark, state_dir, earlier) if earlier else None
+    merged = _merged(previous, scored).withColumn("bucket", bucket())
     # One file per bucket, or several for a large one.
     merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/{SUMS}/run_id={run_id}")
 
     start = F.current_date() if load_start is None else load_start
     changes = f"{state_dir}/{HISTORY}/run_id={run_id}"
     sums = {b: run for b, run in written.items() if run == run_id}
-    merged = _read_sums(spark, state_dir, sums) if sums else _merged(previous, batch)
+    merged = _read_sums(spark, state_dir, sums) if sums else _merged(previous, scored)
     _category_changes(merged, model, start).write.mode("overwrite").parquet(changes)
     return StagedRun(run_id, new_files, n_files)
 
@@ -297,7 +304,8 @@ def lines_by_period(lines: DataFrame, manifest: DataFrame, unit: str, path: str)
     """
     days = F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int")
     dated = manifest.withColumn("period", F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), unit))
-    lines.join(dated.select("source_file", "period"), "source_file").write.partitionBy("period").parquet(path)
+    placed = lines.join(dated.select("source_file", "period"), "source_file")
+    placed.write.partitionBy("period").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     schema = T.StructType([*schemas.LINES.fields, T.StructField("period", T.DateType())])
     kept = lines.sparkSession.read.schema(schema).parquet(path)
     # One row per calendar period, however many files there are.

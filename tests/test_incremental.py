@@ -8,6 +8,7 @@ import uuid
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from loanrisk.plans import incremental, lines
@@ -112,3 +113,27 @@ def test_a_load_rewrites_only_the_buckets_of_its_customers(spark, tmp_path):
 
     incremental.publish(spark, state, table, location_root=root)
     assert _files(root) == after
+
+
+def test_many_tasks_can_share_the_lines_of_a_period(spark, tmp_path):
+    # Made-up landed lines of one large file, written by one task.
+    value = F.concat(F.col("id"), F.lit(","), F.xxhash64("id"), F.lit(",1000,5,12,2024-01-01"))
+    landed = spark.range(0, 600_000, 1, 1).select(F.lit("a.csv").alias("source_file"), F.col("id").alias("line_no"), value.alias("value"))
+    manifest = spark.createDataFrame([("a.csv", dt.datetime(2024, 1, 2))], "source_file string, arrived_at timestamp")
+    [(_, lines_df, _)] = incremental.lines_by_period(landed, manifest, "quarter", str(tmp_path / "lines"))
+    assert lines_df.count() == 600_000
+    [file] = (tmp_path / "lines").rglob("*.parquet")
+    groups = pq.ParquetFile(file).metadata
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) < 300_000
+
+
+def test_loans_and_earlier_sums_are_shuffled_once(spark, small):
+    scored = lines.scored_lines(spark, small)
+    first = incremental._merged(None, scored)
+    both = incremental._merged(first, scored)
+    assert both.schema == first.schema
+    got = {r.customer_id: r for r in both.collect()}
+    for once in first.collect():
+        twice = got[once.customer_id]
+        assert (twice.loans, twice.sum_weight, twice.total_loans) == (2 * once.loans, 2 * once.sum_weight, 2 * once.total_loans)
+        assert twice.previous_score == twice.new_score == once.new_score and once.previous_score is None
